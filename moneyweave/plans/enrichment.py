@@ -179,3 +179,8 @@ def decode_folder_columns(landed_topic: DataFrame, topic: str) -> DataFrame:
 def enriched_table(spark: SparkSession, folder: str, settings: Settings = Settings(), late: bool = True) -> DataFrame:
     out = run_enrichment(spark, folder, settings=settings, late=late)
     return spark.read.parquet(out.path("enriched"))
+
+
+def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the enrichment over a folder of logs (writing its tables) and returns the enriched rows."""
+    return enriched_table(spark, folder)
