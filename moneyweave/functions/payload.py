@@ -136,10 +136,10 @@ def _all_fields(topic: str) -> list[str]:
 def _prepare(messages: DataFrame, topic: str) -> DataFrame:
     """Parses each payload once and extracts every field's JSON kind and text once."""
     df = messages.withColumn("_v", parsed(F.col("payload")))
-    v = F.col("_v")
-    cols = [F.schema_of_variant(field(v, f)).alias(f"_k_{f}") for f in _all_fields(topic)]
-    cols += [F.try_variant_get(v, f"$.{f}", "string").alias(f"_t_{f}") for f in _all_fields(topic)]
-    prepared = df.select("*", *cols)
+    names = _all_fields(topic)
+    cols = [f"schema_of_variant(try_variant_get(_v, '$.{f}', 'variant')) AS _k_{f}" for f in names]
+    cols += [f"try_variant_get(_v, '$.{f}', 'string') AS _t_{f}" for f in names]
+    prepared = df.selectExpr("*", *cols)
     # A one-row generator per message keeps the parse below it: the optimizer cannot
     # push later filters on these columns underneath, which would re-parse the
     # payload once per reference.
@@ -150,25 +150,7 @@ def _is_number(k: Column) -> Column:
     return k.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | k.startswith("DECIMAL")
 
 
-def _absent(k: Column) -> Column:
-    return k.isNull() | (k == F.lit("VOID"))
-
-
-def _kind_ok(k: Column, expected: str) -> Column:
-    if expected == "number":
-        return _is_number(k)
-    if expected == "boolean":
-        return k == F.lit("BOOLEAN")
-    if expected == "time":
-        return (k == F.lit("STRING")) | _is_number(k)
-    return k == F.lit("STRING")
-
-
-def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
-
-
-def time_form(v: Column) -> Column:
+def time_form(v) -> Column:
     """How ``processedAt`` is written: iso_utc, iso_offset, epoch_ms or invalid (null when not a string or number)."""
     k = kind(v, "processedAt")
     raw = text(v, "processedAt")
@@ -183,7 +165,7 @@ def time_form(v: Column) -> Column:
     )
 
 
-def event_time(v: Column) -> Column:
+def event_time(v) -> Column:
     """The instant ``processedAt`` names, in UTC, truncated to the millisecond; null when invalid."""
     k = kind(v, "processedAt")
     raw = text(v, "processedAt")
@@ -197,64 +179,91 @@ def uuid_ok(c: Column) -> Column:
     return c.rlike(UUID_PATTERN)
 
 
-def error_code(topic: str, payload: Column, parsed_payload: Column, v=_PREPARED) -> Column:
-    """The first failing check of a message, or null when it is valid."""
+# The checks below are written as SQL text over the prepared columns (``_k_<field>``
+# kinds, ``_t_<field>`` texts, ``_u_<field>`` UUID shape), so a whole rule is one
+# expression handed to Spark at once.
+
+_SQL_NUMBER = "({k} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE') OR {k} LIKE 'DECIMAL%')"
+
+
+def _sql_absent(f: str) -> str:
+    return f"(_k_{f} IS NULL OR _k_{f} = 'VOID')"
+
+
+def _sql_kind_ok(f: str, expected: str) -> str:
+    k = f"_k_{f}"
+    if expected == "number":
+        return _SQL_NUMBER.format(k=k)
+    if expected == "boolean":
+        return f"{k} = 'BOOLEAN'"
+    if expected == "time":
+        return f"({k} = 'STRING' OR {_SQL_NUMBER.format(k=k)})"
+    return f"coalesce({k} = 'STRING', false)"
+
+
+def _sql_any(conds: list[str]) -> str:
+    return "(" + " OR ".join(conds) + ")" if conds else "false"
+
+
+def error_sql(topic: str) -> str:
+    """SQL for the first failing check of a message, or null when it is valid."""
     tags = VARIANTS[topic]
-    tag = F.when(kind(v, "type") == F.lit("STRING"), text(v, "type"))
     missing, wrong, bad_uuid = [], [], []
     for name, fields in tags.items():
         spec = {**COMMON_FIELDS, **fields}
-        is_tag = tag == F.lit(name)
-        miss = [_absent(kind(v, f)) for f, e in spec.items() if e != "optional_uuid"]
-        bad_kind = []
-        for f, e in spec.items():
-            k = kind(v, f)
-            if e == "optional_uuid":
-                bad_kind.append(~_absent(k) & (k != F.lit("STRING")))
-            else:
-                bad_kind.append(~_kind_ok(k, e))
-        uuids = [~uuid_ok(text(v, f)) for f, e in spec.items() if e == "uuid"]
-        uuids += [(~_absent(kind(v, f))) & ~uuid_ok(text(v, f)) for f, e in spec.items() if e == "optional_uuid"]
-        missing.append(is_tag & _any(miss))
-        wrong.append(is_tag & _any(bad_kind))
-        bad_uuid.append(is_tag & _any(uuids))
+        is_tag = f"_tag = '{name}'"
+        miss = [_sql_absent(f) for f, e in spec.items() if e != "optional_uuid"]
+        bad_kind = [
+            f"(NOT {_sql_absent(f)} AND coalesce(_k_{f} <> 'STRING', false))" if e == "optional_uuid"
+            else f"NOT coalesce({_sql_kind_ok(f, e)}, false)"
+            for f, e in spec.items()
+        ]
+        uuids = [f"NOT coalesce(_u_{f}, false)" for f, e in spec.items() if e == "uuid"]
+        uuids += [f"(NOT {_sql_absent(f)} AND NOT coalesce(_u_{f}, false))"
+                  for f, e in spec.items() if e == "optional_uuid"]
+        missing.append(f"({is_tag} AND {_sql_any(miss)})")
+        wrong.append(f"({is_tag} AND {_sql_any(bad_kind)})")
+        bad_uuid.append(f"({is_tag} AND {_sql_any(uuids)})")
+    tag_list = ", ".join(f"'{t}'" for t in tags)
     return (
-        F.when(payload.isNull(), F.lit("tombstone"))
-        .when(parsed_payload.isNull(), F.lit("bad_json"))
-        .when(tag.isNull() | ~tag.isin(*tags.keys()), F.lit("unknown_type"))
-        .when(_any(missing), F.lit("missing_field"))
-        .when(_any(wrong), F.lit("wrong_type"))
-        .when(_any(bad_uuid), F.lit("bad_uuid"))
-        .when(F.col("_event_time").isNull(), F.lit("bad_time"))
+        "CASE WHEN payload IS NULL THEN 'tombstone' "
+        "WHEN _v IS NULL THEN 'bad_json' "
+        f"WHEN _tag IS NULL OR _tag NOT IN ({tag_list}) THEN 'unknown_type' "
+        f"WHEN {_sql_any(missing)} THEN 'missing_field' "
+        f"WHEN {_sql_any(wrong)} THEN 'wrong_type' "
+        f"WHEN {_sql_any(bad_uuid)} THEN 'bad_uuid' "
+        "WHEN _event_time IS NULL THEN 'bad_time' END"
     )
 
 
-def _decoded_value(topic: str, v, json_name: str, tag: Column) -> Column:
-    """A field's decoded value, null unless the message's variant has that field."""
+def _decoded_sql(topic: str, json_name: str) -> str:
+    """SQL for a field's decoded value: null unless the message is valid and its variant has the field."""
     owners = [t for t, fields in VARIANTS[topic].items() if json_name in fields or json_name in COMMON_FIELDS]
     if json_name == "processedAt":
-        value = F.col("_event_time")
+        value = "_event_time"
     elif json_name in ("id", "userId", "userSessionId"):
-        value = F.lower(text(v, json_name))
+        value = f"lower(_t_{json_name})"
     elif json_name in ("amount", "openingBalance", "closingBalance"):
-        value = F.try_variant_get(F.col("_v"), f"$.{json_name}", MONEY_DECIMAL)
+        value = f"try_variant_get(_v, '$.{json_name}', '{MONEY_DECIMAL}')"
     elif json_name == "isOldMoneyEvent":
-        value = F.try_variant_get(F.col("_v"), f"$.{json_name}", "boolean")
+        value = f"try_variant_get(_v, '$.{json_name}', 'boolean')"
     else:
-        value = text(v, json_name)
-    if len(owners) == len(VARIANTS[topic]):
-        return value
-    return F.when(tag.isin(*owners), value)
+        value = f"_t_{json_name}"
+    owned = ", ".join(f"'{t}'" for t in owners)
+    return f"CASE WHEN error IS NULL AND type IN ({owned}) THEN {value} END"
 
 
 def classify(messages: DataFrame, topic: str) -> DataFrame:
     """Adds ``type`` (the payload's tag when it is a JSON string) and ``error`` to a topic's messages."""
     p = _PREPARED
-    df = _prepare(messages, topic)
-    df = df.withColumn("_event_time", event_time(p)).withColumn("_time_form", time_form(p))
-    return df.withColumn("type", F.when(kind(p, "type") == F.lit("STRING"), text(p, "type"))).withColumn(
-        "error", error_code(topic, F.col("payload"), F.col("_v"), p)
+    uuids = [f for f in ("id", "userId", "userSessionId") if f in _all_fields(topic)]
+    df = _prepare(messages, topic).select(
+        "*",
+        event_time(p).alias("_event_time"),
+        F.when(kind(p, "type") == F.lit("STRING"), text(p, "type")).alias("_tag"),
+        *[uuid_ok(text(p, f)).alias(f"_u_{f}") for f in uuids],
     )
+    return df.select("*", F.col("_tag").alias("type"), F.expr(error_sql(topic)).alias("error"))
 
 
 def decode(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
@@ -264,12 +273,7 @@ def decode(messages: DataFrame, topic: str, keep: list[str] | None = None) -> Da
     """
     keep = keep if keep is not None else [c for c in messages.columns if c not in ("payload", "msg_key")]
     df = classify(messages, topic)
-    valid = F.col("error").isNull()
-    tag = F.col("type")
-    decoded = [
-        F.when(valid, _decoded_value(topic, _PREPARED, src, tag)).alias(dst)
-        for src, dst in DECODED_COLUMNS[topic]
-    ]
+    decoded = [F.expr(_decoded_sql(topic, src)).alias(dst) for src, dst in DECODED_COLUMNS[topic]]
     return df.select(*[F.col(c) for c in keep], "type", "error", *decoded, "payload")
 
 
