@@ -36,7 +36,8 @@ def raw_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_logs(spark: SparkSession, folder: str, stage_dir: str, slice_by_day: bool = False,
-               until: dt.datetime | None = None, since: dt.datetime | None = None) -> list[str]:
+               until: dt.datetime | None = None, since: dt.datetime | None = None,
+               single_file: bool = False) -> list[str]:
     """Copies the logs into a stream source folder, optionally one file per arrival day (UTC).
 
     Slices are written in arrival order, so the file source (oldest file first,
@@ -48,7 +49,7 @@ def stage_logs(spark: SparkSession, folder: str, stage_dir: str, slice_by_day: b
     if since is not None:
         raw = raw.where(F.col("arrived_at") >= F.lit(since).cast("timestamp"))
     if not slice_by_day:
-        raw.write.mode("append").parquet(stage_dir)
+        (raw.coalesce(1) if single_file else raw).write.mode("append").parquet(stage_dir)
         return []
     days = [r["d"] for r in raw.select(F.to_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
     for d in days:
