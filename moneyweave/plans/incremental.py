@@ -96,9 +96,21 @@ def empty_state(spark: SparkSession, name: str) -> DataFrame:
 
 
 def read_state(spark: SparkSession, state_dir: str | None, name: str) -> DataFrame:
+    """A state table in the current record shape.
+
+    Whatever shape the version was written in, its columns are projected onto the
+    current record: fields added since then read as null and widened fields are
+    cast, so a restarted job keeps its state without reprocessing input.
+    """
     if state_dir is None:
         return empty_state(spark, name)
-    return spark.read.schema(STATE_DDL[name]).parquet(f"{state_dir}/{name}")
+    stored = spark.read.parquet(f"{state_dir}/{name}")
+    present = set(stored.columns)
+    current = empty_state(spark, name).schema
+    return stored.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in current.fields
+    ])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -118,7 +130,15 @@ def mark_committed(spark: SparkSession, path: str) -> None:
 
 def latest_committed(spark: SparkSession, root: str, below: int) -> str | None:
     """The newest committed state version under ``root`` numbered below ``below``."""
-    for k in range(below - 1, -1, -1):
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    versions = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v") and name[1:].isdigit() and int(name[1:]) < below:
+            versions.append(int(name[1:]))
+    for k in sorted(versions, reverse=True):
         path = f"{root}/v{k:06d}"
         if exists(spark, f"{path}/{COMMIT_MARKER}"):
             return path
@@ -142,6 +162,19 @@ def _valid(landed: DataFrame, topic: str) -> DataFrame:
     return landed.where(F.col("error").isNull()).select(*cols)
 
 
+def evolve_state(spark: SparkSession, state_dir: str, name: str, ddl: str, out_dir: str) -> None:
+    """Rewrites one state table of a committed version into a new record shape (``ddl``).
+
+    Fields in both keep their values (cast when widened); new fields are null.
+    """
+    stored = spark.read.parquet(f"{state_dir}/{name}")
+    target = spark.createDataFrame([], ddl).schema
+    stored.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in stored.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in target.fields
+    ]).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+
 def run_step(
     spark: SparkSession,
     raw: DataFrame,

@@ -404,3 +404,67 @@ def backfill_parity(spark: SparkSession, folder: str) -> DataFrame:
     only_batch = batch.exceptAll(stream).withColumn("side", F.lit("batch_only"))
     only_stream = stream.exceptAll(batch).withColumn("side", F.lit("stream_only"))
     return only_batch.unionByName(only_stream).select("side", "kafka_partition", "kafka_offset", "id", "user_id")
+
+
+DEFAULT_BOOTSTRAP_CUT = dt.datetime(2025, 6, 15, tzinfo=UTC)
+
+
+def bootstrap_state(spark: SparkSession, folder: str, root: str, cut: dt.datetime = DEFAULT_BOOTSTRAP_CUT) -> str:
+    """Builds state version 0 under ``root`` from the messages that arrived before ``cut``.
+
+    One batch run of the enrichment writes profiles (patches), seen money types,
+    session starts, pending money, dedup keys of the last TTL and the clock; a
+    stream over the messages from ``cut`` on then continues from it.
+    """
+    from moneyweave.plans.incremental import StepConfig as _Cfg
+    from moneyweave.streaming.runner import raw_logs
+
+    step = enrichment_step(_Cfg(), read_session_directory(spark, folder))
+    raw = raw_logs(spark, folder).where(F.col("arrived_at") < _lit_ts(cut))
+    step(spark, raw, None, f"{root}/state/v000000", f"{root}/out/000000", False)
+    return f"{root}/state/v000000"
+
+
+def state_bootstrap(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_BOOTSTRAP_CUT) -> DataFrame:
+    """Initial streaming state built from history before ``cut``: per user the current profile and the
+    money types already seen; then a stream over the rest of the input starts from that state."""
+    root = new_run_dir(spark, "bootstrap")
+    state = bootstrap_state(spark, folder, root, cut)
+    stage_logs(spark, folder, f"{root}/source", since=cut)
+    step = enrichment_step(StepConfig(), read_session_directory(spark, folder))
+    run_stream(spark, step, f"{root}/source", root, first_version=1)
+    profiles = profile_snapshot(spark.read.parquet(f"{state}/patches")).select(
+        "user_id", "birth_year", "resident_country_code")
+    # Money types per user are a small set (one entry per distinct type).
+    seen = spark.read.parquet(f"{state}/seen").groupBy("user_id").agg(
+        F.array_sort(F.collect_set("money_type")).alias("seen_money_types"))
+    return profiles.join(seen, "user_id", "full_outer").select(
+        "user_id", "birth_year", "resident_country_code",
+        F.coalesce("seen_money_types", F.array().cast("array<string>")).alias("seen_money_types"))
+
+
+def state_schema_evolution(spark: SparkSession, folder: str, cut: dt.datetime = RESTART_AFTER) -> DataFrame:
+    """Stops the streaming enrichment, changes the record of two state tables (pending money gains a
+    field and widens its partition number; dedup keys gain a field), and restarts from the checkpoint
+    with the evolved state, without reprocessing. Returns the sink's final rows."""
+    from moneyweave.plans.incremental import evolve_state, latest_committed, mark_committed
+
+    step = enrichment_step(STREAM_CONFIG, read_session_directory(spark, folder))
+    root = new_run_dir(spark, "evolving-stream")
+    source = f"{root}/source"
+    stage_logs(spark, folder, source, until=cut, single_file=True)
+    run_stream(spark, step, source, root, files_per_trigger=1)
+    last = latest_committed(spark, f"{root}/state", 10**6)
+    k = int(last.rsplit("v", 1)[1])
+    evolved = f"{root}/state/v{k + 1:06d}"
+    for name in ("clock", "starts", "buffer", "patches", "seen"):
+        spark.read.parquet(f"{last}/{name}").write.mode("overwrite").parquet(f"{evolved}/{name}")
+    evolve_state(spark, last, "pending", MONEY_DDL.replace("kafka_partition int", "kafka_partition bigint")
+                 + ", reason string, note string", evolved)
+    evolve_state(spark, last, "dedup", STATE_DDL["dedup"] + ", first_arrived_at timestamp", evolved)
+    mark_committed(spark, evolved)
+    stage_logs(spark, folder, source, since=cut, single_file=True)
+    # The restarted query's next batch id continues after the evolved version.
+    run_stream(spark, step, source, root, files_per_trigger=1, first_version=1)
+    close_stream(spark, step, root)
+    return outputs(spark, root, "enriched").select(*ENRICHED_COLUMNS)

@@ -74,11 +74,14 @@ def run_stream(
     source_dir: str,
     root: str,
     files_per_trigger: int | None = None,
+    first_version: int = 0,
 ) -> None:
     """Runs the step over everything now in ``source_dir`` as a streaming query, then stops.
 
     Uses ``trigger(availableNow=True)``; call again after more files land (or
-    after a stop) and the query resumes from its checkpoint.
+    after a stop) and the query resumes from its checkpoint. Batch ``b`` writes
+    state version ``first_version + b``, so a query can start from state built
+    beforehand (a bootstrap) at a later version.
     """
     reader = spark.readStream.schema(RAW_DDL)
     if files_per_trigger:
@@ -87,8 +90,9 @@ def run_stream(
     state_root, out_root = f"{root}/state", f"{root}/out"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_committed(spark, state_root, batch_id)
-        step(spark, batch, prev, f"{state_root}/v{batch_id:06d}", f"{out_root}/{batch_id:06d}", False)
+        version = first_version + batch_id
+        prev = latest_committed(spark, state_root, version)
+        step(spark, batch, prev, f"{state_root}/v{version:06d}", f"{out_root}/{version:06d}", False)
 
     query = (
         raw.writeStream.foreachBatch(each_batch)
