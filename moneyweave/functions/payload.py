@@ -133,16 +133,40 @@ def _all_fields(topic: str) -> list[str]:
     return names
 
 
+def _field_kinds(topic: str) -> dict[str, str]:
+    """The JSON kind each field of a topic must have (the same in every variant that has it)."""
+    kinds = dict(COMMON_FIELDS)
+    for fields in VARIANTS[topic].values():
+        kinds.update(fields)
+    return kinds
+
+
 def _prepare(messages: DataFrame, topic: str) -> DataFrame:
-    """Parses each payload once and extracts every field's JSON kind and text once."""
+    """Parses each payload once and extracts every field's JSON kind, text and checks once."""
     df = messages.withColumn("_v", parsed(F.col("payload")))
     names = _all_fields(topic)
     cols = [f"schema_of_variant(try_variant_get(_v, '$.{f}', 'variant')) AS _k_{f}" for f in names]
     cols += [f"try_variant_get(_v, '$.{f}', 'string') AS _t_{f}" for f in names]
     prepared = df.selectExpr("*", *cols)
-    # A one-row generator per message keeps the parse below it: the optimizer cannot
-    # push later filters on these columns underneath, which would re-parse the
-    # payload once per reference.
+    checks = []
+    for f, expected in _field_kinds(topic).items():
+        checks.append(f"{_sql_absent(f)} AS _a_{f}")
+        if expected == "optional_uuid":
+            checks.append(f"coalesce(_k_{f} = 'STRING', false) AS _ok_{f}")
+        else:
+            checks.append(f"coalesce({_sql_kind_ok(f, expected)}, false) AS _ok_{f}")
+    prepared = prepared.selectExpr("*", *checks)
+    p = _PREPARED
+    uuids = [f for f in ("id", "userId", "userSessionId") if f in names]
+    prepared = prepared.select(
+        "*",
+        event_time(p).alias("_event_time"),
+        F.when(kind(p, "type") == F.lit("STRING"), text(p, "type")).alias("_tag"),
+        *[F.coalesce(uuid_ok(text(p, f)), F.lit(False)).alias(f"_u_{f}") for f in uuids],
+    )
+    # A one-row generator per message keeps the parse and the checks below it: the
+    # optimizer cannot push later filters on these columns underneath (which would
+    # re-parse the payload once per reference), and the rules above it stay small.
     return prepared.select(F.inline(F.array(F.struct(*[F.col(c) for c in prepared.columns]))))
 
 
@@ -206,32 +230,33 @@ def _sql_any(conds: list[str]) -> str:
 
 
 def error_sql(topic: str) -> str:
-    """SQL for the first failing check of a message, or null when it is valid."""
+    """SQL for the first failing check of a message, or null when it is valid.
+
+    It reads the per-field flags of ``_prepare``: ``_a_<f>`` (absent or null),
+    ``_ok_<f>`` (JSON kind as required) and ``_u_<f>`` (UUID shape).
+    """
     tags = VARIANTS[topic]
-    missing, wrong, bad_uuid = [], [], []
-    for name, fields in tags.items():
-        spec = {**COMMON_FIELDS, **fields}
-        is_tag = f"_tag = '{name}'"
-        miss = [_sql_absent(f) for f, e in spec.items() if e != "optional_uuid"]
-        bad_kind = [
-            f"(NOT {_sql_absent(f)} AND coalesce(_k_{f} <> 'STRING', false))" if e == "optional_uuid"
-            else f"NOT coalesce({_sql_kind_ok(f, e)}, false)"
-            for f, e in spec.items()
-        ]
-        uuids = [f"NOT coalesce(_u_{f}, false)" for f, e in spec.items() if e == "uuid"]
-        uuids += [f"(NOT {_sql_absent(f)} AND NOT coalesce(_u_{f}, false))"
-                  for f, e in spec.items() if e == "optional_uuid"]
-        missing.append(f"({is_tag} AND {_sql_any(miss)})")
-        wrong.append(f"({is_tag} AND {_sql_any(bad_kind)})")
-        bad_uuid.append(f"({is_tag} AND {_sql_any(uuids)})")
+    common = list(COMMON_FIELDS)
+
+    def per_tag(rule) -> str:
+        branches = " ".join(f"WHEN '{name}' THEN {rule(list(fields.items()))}" for name, fields in tags.items())
+        return f"CASE _tag {branches} ELSE false END"
+
+    missing_common = _sql_any([f"_a_{f}" for f in common])
+    missing = per_tag(lambda fs: _sql_any([f"_a_{f}" for f, e in fs if e != "optional_uuid"]))
+    wrong_common = _sql_any([f"NOT _ok_{f}" for f in common])
+    wrong = per_tag(lambda fs: _sql_any(
+        [f"(NOT _a_{f} AND NOT _ok_{f})" if e == "optional_uuid" else f"NOT _ok_{f}" for f, e in fs]))
+    uuid_common = _sql_any([f"NOT _u_{f}" for f, e in COMMON_FIELDS.items() if e == "uuid"])
+    uuid = per_tag(lambda fs: _sql_any([f"(NOT _a_{f} AND NOT _u_{f})" for f, e in fs if e == "optional_uuid"]))
     tag_list = ", ".join(f"'{t}'" for t in tags)
     return (
         "CASE WHEN payload IS NULL THEN 'tombstone' "
         "WHEN _v IS NULL THEN 'bad_json' "
         f"WHEN _tag IS NULL OR _tag NOT IN ({tag_list}) THEN 'unknown_type' "
-        f"WHEN {_sql_any(missing)} THEN 'missing_field' "
-        f"WHEN {_sql_any(wrong)} THEN 'wrong_type' "
-        f"WHEN {_sql_any(bad_uuid)} THEN 'bad_uuid' "
+        f"WHEN {missing_common} OR {missing} THEN 'missing_field' "
+        f"WHEN {wrong_common} OR {wrong} THEN 'wrong_type' "
+        f"WHEN {uuid_common} OR {uuid} THEN 'bad_uuid' "
         "WHEN _event_time IS NULL THEN 'bad_time' END"
     )
 
@@ -255,14 +280,7 @@ def _decoded_sql(topic: str, json_name: str) -> str:
 
 def classify(messages: DataFrame, topic: str) -> DataFrame:
     """Adds ``type`` (the payload's tag when it is a JSON string) and ``error`` to a topic's messages."""
-    p = _PREPARED
-    uuids = [f for f in ("id", "userId", "userSessionId") if f in _all_fields(topic)]
-    df = _prepare(messages, topic).select(
-        "*",
-        event_time(p).alias("_event_time"),
-        F.when(kind(p, "type") == F.lit("STRING"), text(p, "type")).alias("_tag"),
-        *[uuid_ok(text(p, f)).alias(f"_u_{f}") for f in uuids],
-    )
+    df = _prepare(messages, topic)
     return df.select("*", F.col("_tag").alias("type"), F.expr(error_sql(topic)).alias("error"))
 
 

@@ -30,7 +30,12 @@ def lookup_from_table(money: DataFrame, directory: DataFrame, on_missing_key: st
     d = directory.select(
         F.col("session_id").alias("_sid"), F.col("client_country_code").alias("_country"), F.lit(True).alias("_hit")
     )
-    out = money.join(d, money["user_session_id"] == d["_sid"], "left")
+    # A row without a session id joins on a key of its own that matches nothing,
+    # instead of gathering with all others under a null key in one partition.
+    own_key = F.concat(F.lit("#"), F.col("kafka_partition").cast("string"), F.lit(":"),
+                       F.col("kafka_offset").cast("string"))
+    keyed = money.withColumn("_lookup_key", F.coalesce(F.col("user_session_id"), own_key))
+    out = keyed.join(d, keyed["_lookup_key"] == d["_sid"], "left").drop("_lookup_key")
     if on_missing_key == "fail":
         out = out.withColumn(
             "_check",

@@ -56,8 +56,11 @@ def resolve_sessions(
     over many tasks and no money-start pairs are formed.
     """
     money_cols = money.columns
-    with_id = money.where(F.col("user_session_id").isNotNull())
-    no_id = money.where(F.col("user_session_id").isNull())
+    # Rows without a session id get a key of their own that no start can carry, so
+    # they pass through the same scan instead of gathering under one null key.
+    no_id = F.col("user_session_id").isNull()
+    own_key = F.concat(F.lit("#"), F.col("kafka_partition").cast("string"), F.lit(":"),
+                       F.col("kafka_offset").cast("string"))
 
     per_instant = starts_by_instant(starts)
     start_struct = F.struct(
@@ -66,7 +69,7 @@ def resolve_sessions(
         F.col("first_arrived_at").alias("first_arrived_at"),
     )
     row_struct = F.struct(*[F.col(c) for c in money_cols])
-    row_type = with_id.select(row_struct.alias("r")).schema["r"].dataType
+    row_type = money.select(row_struct.alias("r")).schema["r"].dataType
     start_rows = per_instant.select(
         F.col("session_id").alias("_sid"),
         F.col("started_at").alias("_t"),
@@ -76,8 +79,8 @@ def resolve_sessions(
         start_struct.alias("_start"),
         F.lit(None).cast(row_type).alias("_row"),
     )
-    money_rows = with_id.select(
-        F.col("user_session_id").alias("_sid"),
+    money_rows = money.select(
+        F.when(no_id, own_key).otherwise(F.col("user_session_id")).alias("_sid"),
         F.col("processed_at").alias("_t"),
         F.lit(1).alias("_side"),
         F.col("kafka_partition").alias("_p"),
@@ -94,15 +97,17 @@ def resolve_sessions(
     ).where(F.col("_side") == 1)
 
     ttl = F.make_dt_interval(secs=F.lit(ttl_seconds))
-    live = F.col("_prev").isNotNull() & (F.col("_t") <= F.col("_prev.started_at") + ttl)
-    chosen = F.when(live, F.col("_prev")).otherwise(F.col("_next"))
+    has_id = F.col("_row.user_session_id").isNotNull()
+    live = has_id & F.col("_prev").isNotNull() & (F.col("_t") <= F.col("_prev.started_at") + ttl)
+    chosen = F.when(live, F.col("_prev")).when(has_id, F.col("_next"))
     outcome = (
-        F.when(live, F.lit("matched"))
+        F.when(~has_id, F.lit("no_session"))
+        .when(live, F.lit("matched"))
         .when(F.col("_next").isNotNull(), F.lit("starts_later"))
         .otherwise(F.lit("pending"))
     )
     reason = F.when(outcome == "pending", F.when(F.col("_prev").isNull(), F.lit("unknown")).otherwise(F.lit("expired")))
-    with_start = merged.select(
+    return merged.select(
         "_row.*",
         chosen.getField("started_at").alias("session_started_at"),
         chosen.getField("country").alias("client_country_code"),
@@ -110,15 +115,6 @@ def resolve_sessions(
         outcome.alias("outcome"),
         reason.alias("pending_reason"),
     )
-    without = no_id.select(
-        *money_cols,
-        F.lit(None).cast("timestamp").alias("session_started_at"),
-        F.lit(None).cast("string").alias("client_country_code"),
-        F.lit(None).cast("timestamp").alias("start_first_arrived_at"),
-        F.lit("no_session").alias("outcome"),
-        F.lit(None).cast("string").alias("pending_reason"),
-    )
-    return with_start.unionByName(without)
 
 
 def session_join(money: DataFrame, starts: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:

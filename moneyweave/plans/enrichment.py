@@ -82,23 +82,36 @@ def session_stage(
         )
     else:
         marked = passing.withColumn("watermark", F.lit(None).cast("timestamp")).withColumn("is_late", F.lit(False))
+    # One pass: every row takes the session state's answer, and rows routed to the
+    # lookup also meet the directory; the route then picks one of the two.
     to_lookup = F.col("is_old_money_event") | F.col("is_late")
-    looked_up = lookup_from_table(marked.where(to_lookup), directory, settings.on_missing_key).select(
-        *MONEY_COLUMNS, F.lit("lookup").alias("route"), "client_country_code",
-        F.lit(None).cast("string").alias("reason"),
-    )
     starts = select_session_starts(decoded.sessions)
-    resolved = resolve_sessions(marked.where(~to_lookup).select(*MONEY_COLUMNS), starts, settings.session_ttl_seconds)
-    state = resolved.select(
-        *MONEY_COLUMNS, F.col("outcome").alias("route"), "client_country_code", F.col("pending_reason").alias("reason")
+    resolved = resolve_sessions(
+        marked.select(*MONEY_COLUMNS, to_lookup.alias("_to_lookup")), starts, settings.session_ttl_seconds
     )
+    send = F.col("_to_lookup")
     if settings.on_unmatched == "lookup":
-        unmatched = lookup_from_table(
-            state.where(F.col("route") == "pending").drop("client_country_code"), directory, settings.on_missing_key
-        ).select(*MONEY_COLUMNS, F.lit("lookup").alias("route"), "client_country_code",
-                 F.lit(None).cast("string").alias("reason"))
-        state = state.where(F.col("route") != "pending").unionByName(unmatched)
-    return looked_up.unionByName(state)
+        send = send | (F.col("outcome") == "pending")
+    with_key = resolved.withColumn(
+        "user_session_id_for_lookup", F.when(send, F.col("user_session_id"))
+    ).withColumnRenamed("client_country_code", "_state_country")
+    looked = lookup_from_table(
+        with_key.withColumnRenamed("user_session_id", "_sid_kept").withColumnRenamed(
+            "user_session_id_for_lookup", "user_session_id"),
+        directory,
+        "null",
+    ).withColumnRenamed("user_session_id", "_lookup_id").withColumnRenamed("_sid_kept", "user_session_id")
+    if settings.on_missing_key == "fail":
+        looked = looked.withColumn(
+            "_check", F.when(send & F.col("user_session_id").isNull(), F.raise_error(F.lit("lookup needs a session id")))
+        ).drop("_check")
+    route = F.when(send, F.lit("lookup")).otherwise(F.col("outcome"))
+    return looked.select(
+        *MONEY_COLUMNS,
+        route.alias("route"),
+        F.when(send, F.col("client_country_code")).otherwise(F.col("_state_country")).alias("client_country_code"),
+        F.when(~send, F.col("pending_reason")).alias("reason"),
+    )
 
 
 def finish(stage: DataFrame, patches: DataFrame) -> DataFrame:
