@@ -15,6 +15,10 @@ State tables (one folder per version):
 ``buffer``   on-time money waiting for the watermark (streaming only)
 ``patches``  every profile patch seen
 ``seen``     (user_id, money_type) pairs already flagged first
+
+``starts``, ``patches`` and ``seen`` only grow, so each version stores just its
+own new rows and a reader unions the committed versions up to the one it reads:
+a step writes in proportion to its batch, not to the history.
 """
 
 from __future__ import annotations
@@ -88,7 +92,9 @@ STATE_DDL = {
     "patches": "kafka_partition int, kafka_offset bigint, arrived_at timestamp, id string, user_id string, "
                "processed_at timestamp, birth_year string, resident_country_code string",
     "seen": "user_id string, money_type string",
+    "keys": "user_id string, id string",
 }
+GROWING = ("starts", "patches", "seen", "keys")
 
 
 def empty_state(spark: SparkSession, name: str) -> DataFrame:
@@ -96,15 +102,23 @@ def empty_state(spark: SparkSession, name: str) -> DataFrame:
 
 
 def read_state(spark: SparkSession, state_dir: str | None, name: str) -> DataFrame:
-    """A state table in the current record shape.
+    """A state table in the current record shape, as of version ``state_dir``.
 
     Whatever shape the version was written in, its columns are projected onto the
     current record: fields added since then read as null and widened fields are
     cast, so a restarted job keeps its state without reprocessing input.
     """
-    if state_dir is None:
+    if state_dir is None or (name not in GROWING and not exists(spark, f"{state_dir}/{name}")):
         return empty_state(spark, name)
-    stored = spark.read.parquet(f"{state_dir}/{name}")
+    if name in GROWING:
+        root, version = state_dir.rsplit("/v", 1)
+        paths = [f"{root}/v{k:06d}/{name}" for k in committed_versions(spark, root, int(version) + 1)]
+        paths = [p for p in paths if exists(spark, p)]
+        if not paths:
+            return empty_state(spark, name)
+        stored = spark.read.parquet(*paths)
+    else:
+        stored = spark.read.parquet(f"{state_dir}/{name}")
     present = set(stored.columns)
     current = empty_state(spark, name).schema
     return stored.select(*[
@@ -128,21 +142,24 @@ def mark_committed(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(1,)], "ok int").coalesce(1).write.mode("overwrite").parquet(f"{path}/{COMMIT_MARKER}")
 
 
-def latest_committed(spark: SparkSession, root: str, below: int) -> str | None:
-    """The newest committed state version under ``root`` numbered below ``below``."""
+def committed_versions(spark: SparkSession, root: str, below: int) -> list[int]:
+    """Committed version numbers under ``root`` below ``below``, oldest first."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
-        return None
+        return []
     versions = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith("v") and name[1:].isdigit() and int(name[1:]) < below:
-            versions.append(int(name[1:]))
-    for k in sorted(versions, reverse=True):
-        path = f"{root}/v{k:06d}"
-        if exists(spark, f"{path}/{COMMIT_MARKER}"):
-            return path
-    return None
+            if exists(spark, f"{root}/{name}/{COMMIT_MARKER}"):
+                versions.append(int(name[1:]))
+    return sorted(versions)
+
+
+def latest_committed(spark: SparkSession, root: str, below: int) -> str | None:
+    """The newest committed state version under ``root`` numbered below ``below``."""
+    versions = committed_versions(spark, root, below)
+    return f"{root}/v{versions[-1]:06d}" if versions else None
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -275,8 +292,8 @@ def run_step(
     to_lookup = late.drop("watermark").unionByName(old)
     looked_up = lookup_from_table(to_lookup, directory, s.on_missing_key).select(
         *MONEY_COLUMNS, F.lit("lookup").alias("route"), "client_country_code")
-    starts = read_state(spark, prev_state, "starts").unionByName(
-        select_session_starts(sessions).select(*SESSION_START_COLUMNS))
+    new_starts = select_session_starts(sessions).select(*SESSION_START_COLUMNS)
+    starts = read_state(spark, prev_state, "starts").unionByName(new_starts)
     waiting = read_state(spark, prev_state, "pending").select(*MONEY_COLUMNS)
     current = released.where(~F.col("is_old_money_event")).unionByName(waiting)
     _write(resolve_sessions(current, starts, s.session_ttl_seconds), f"{out_dir}/_work/sessions")
@@ -293,7 +310,8 @@ def run_step(
 
     # 5. profiles and first flags
     prior_patches = read_state(spark, prev_state, "patches")
-    patches = prior_patches.unionByName(profile_patches(select_profile_changes(users)).select(*PATCH_COLUMNS))
+    new_patches = profile_patches(select_profile_changes(users)).select(*PATCH_COLUMNS)
+    patches = prior_patches.unionByName(new_patches)
     emitted = looked_up.unionByName(emitted_state)
     if cfg.late_profile == "watermark":
         late_keys = late.select("kafka_partition", "kafka_offset")
@@ -337,12 +355,14 @@ def run_step(
         STATE_DDL["clock"],
     )
     _write(next_clock.coalesce(1), f"{state_dir}/clock")
-    _write(starts, f"{state_dir}/starts")
+    _write(new_starts, f"{state_dir}/starts")
     _write(pending, f"{state_dir}/pending")
-    _write(still_held, f"{state_dir}/buffer")
-    _write(patches, f"{state_dir}/patches")
-    _write(seen.unionByName(emitted_back.select("user_id", "money_type")).distinct(), f"{state_dir}/seen")
-    _write(spark.read.parquet(f"{state_dir}/pending").select(*PENDING_COLUMNS), f"{out_dir}/pending")
+    if cfg.hold_until_watermark:
+        _write(still_held, f"{state_dir}/buffer")
+    _write(new_patches, f"{state_dir}/patches")
+    fresh_pairs = emitted_back.select("user_id", "money_type").distinct().join(
+        seen, ["user_id", "money_type"], "left_anti")
+    _write(fresh_pairs, f"{state_dir}/seen")
     mark_committed(spark, state_dir)
 
 

@@ -110,10 +110,8 @@ def source_step(spark, raw, prev, state_dir, out_dir, close):
         F.lit(t).alias("topic"), "kafka_partition", "kafka_offset", "arrived_at", "payload", "error") for t in TOPICS]
     _write(reduce(DataFrame.unionByName, quarantine), f"{out_dir}/quarantine")
     clock = Clock(spark, prev)
-    _write(read_state(spark, prev, "starts").unionByName(select_session_starts(valid["session"])
-                                                         .select(*SESSION_START_COLUMNS)), f"{state_dir}/starts")
-    patches = profile_patches(select_profile_changes(valid["user"])).select(*PATCH_COLUMNS)
-    _write(read_state(spark, prev, "patches").unionByName(patches), f"{state_dir}/patches")
+    _write(select_session_starts(valid["session"]).select(*SESSION_START_COLUMNS), f"{state_dir}/starts")
+    _write(profile_patches(select_profile_changes(valid["user"])).select(*PATCH_COLUMNS), f"{state_dir}/patches")
     clock.advance(spark, valid, state_dir)
     mark_committed(spark, state_dir)
 
@@ -156,9 +154,9 @@ def dedup_step(ttl_seconds: int = DEFAULT_TTL_SECONDS, clock: str = "arrival"):
 
 def _exact_dedup(spark, prev, money, state_dir):
     """New money keys only (first delivery per key); all keys are remembered for ever."""
-    seen = read_state(spark, prev, "dedup").select("user_id", "id")
+    seen = read_state(spark, prev, "keys")
     first = dedup_exact(money).join(seen, ["user_id", "id"], "left_anti")
-    _write(seen.unionByName(first.select("user_id", "id")), f"{state_dir}/dedup")
+    _write(first.select("user_id", "id"), f"{state_dir}/keys")
     return first
 
 
@@ -172,8 +170,7 @@ def first_occurrence_step(spark, raw, prev, state_dir, out_dir, close):
     _write(flagged.select("user_id", "id", "kafka_partition", "kafka_offset", "money_type", "processed_at",
                           "first_occurrence"), f"{out_dir}/first_occurrence")
     out = spark.read.parquet(f"{out_dir}/first_occurrence")
-    _write(read_state(spark, prev, "seen").unionByName(out.select("user_id", "money_type")).distinct(),
-           f"{state_dir}/seen")
+    _write(out.where("first_occurrence").select("user_id", "money_type"), f"{state_dir}/seen")
     mark_committed(spark, state_dir)
 
 
@@ -205,8 +202,8 @@ def session_join_step(spark, raw, prev, state_dir, out_dir, close):
     clock = Clock(spark, prev)
     held = read_state(spark, prev, "buffer").unionByName(money.select(*MONEY_COLUMNS))
     released, still = _hold(held, clock.watermark, close)
-    starts = read_state(spark, prev, "starts").unionByName(
-        select_session_starts(valid["session"]).select(*SESSION_START_COLUMNS))
+    new_starts = select_session_starts(valid["session"]).select(*SESSION_START_COLUMNS)
+    starts = read_state(spark, prev, "starts").unionByName(new_starts)
     waiting = read_state(spark, prev, "pending").select(*MONEY_COLUMNS)
     _write(resolve_sessions(released.unionByName(waiting), starts), f"{out_dir}/_work/sessions")
     resolved = spark.read.parquet(f"{out_dir}/_work/sessions")
@@ -215,7 +212,7 @@ def session_join_step(spark, raw, prev, state_dir, out_dir, close):
         "session_started_at", "client_country_code", "outcome"), f"{out_dir}/session_join")
     _write(resolved.where(F.col("outcome") == "pending").select(
         *MONEY_COLUMNS, F.col("pending_reason").alias("reason")), f"{state_dir}/pending")
-    _write(starts, f"{state_dir}/starts")
+    _write(new_starts, f"{state_dir}/starts")
     _write(still, f"{state_dir}/buffer")
     clock.advance(spark, valid, state_dir)
     mark_committed(spark, state_dir)
@@ -227,12 +224,12 @@ def profile_step(spark, raw, prev, state_dir, out_dir, close):
     clock = Clock(spark, prev, watched=("wallet", "user"))
     held = read_state(spark, prev, "buffer").unionByName(money.select(*MONEY_COLUMNS))
     released, still = _hold(held, clock.watermark, close)
-    patches = read_state(spark, prev, "patches").unionByName(
-        profile_patches(select_profile_changes(valid["user"])).select(*PATCH_COLUMNS))
+    new_patches = profile_patches(select_profile_changes(valid["user"])).select(*PATCH_COLUMNS)
+    patches = read_state(spark, prev, "patches").unionByName(new_patches)
     _write(profile_asof(released, patches).select(
         "kafka_partition", "kafka_offset", "id", "user_id", "processed_at", "birth_year",
         "resident_country_code", "has_profile"), f"{out_dir}/profiled")
-    _write(patches, f"{state_dir}/patches")
+    _write(new_patches, f"{state_dir}/patches")
     _write(still, f"{state_dir}/buffer")
     clock.advance(spark, valid, state_dir)
     mark_committed(spark, state_dir)
@@ -346,7 +343,9 @@ def state_pending_money(spark: SparkSession, folder: str) -> DataFrame:
 def state_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Current profiles held by the streaming profile stage after the input is closed."""
     root = _enrichment_stream(spark, folder)
-    patches = spark.read.parquet(f"{_last_state(spark, root)}/patches")
+    from moneyweave.plans.incremental import read_state as _read
+
+    patches = _read(spark, _last_state(spark, root), "patches")
     return profile_snapshot(patches).select("user_id", "birth_year", "resident_country_code")
 
 
@@ -360,7 +359,7 @@ def _day_fed_state(spark, folder, cut):
 def state_sessions(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Live sessions in the session stage's state after feeding one arrival day per micro-batch up to ``cut``."""
     last, w = _day_fed_state(spark, folder, cut)
-    starts = spark.read.parquet(f"{last}/starts")
+    starts = read_state(spark, last, "starts")
     latest = starts.groupBy("session_id").agg(F.max_by(
         F.struct("user_id", "started_at", "client_country_code"),
         F.struct("started_at", "arrived_at", "kafka_partition", "kafka_offset")).alias("_s")).select("session_id", "_s.*")
@@ -373,7 +372,7 @@ def state_sessions(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_
 def state_buffered_patches(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Profile patches still waiting for the watermark after feeding one arrival day per micro-batch up to ``cut``."""
     last, w = _day_fed_state(spark, folder, cut)
-    patches = spark.read.parquet(f"{last}/patches")
+    patches = read_state(spark, last, "patches")
     waiting = patches if w is None else patches.where(F.col("processed_at") > _lit_ts(w))
     return waiting.select("kafka_partition", "kafka_offset", "user_id", "id", "processed_at", "birth_year",
                           "resident_country_code")
@@ -433,10 +432,10 @@ def state_bootstrap(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT
     stage_logs(spark, folder, f"{root}/source", since=cut)
     step = enrichment_step(StepConfig(), read_session_directory(spark, folder))
     run_stream(spark, step, f"{root}/source", root, first_version=1)
-    profiles = profile_snapshot(spark.read.parquet(f"{state}/patches")).select(
+    profiles = profile_snapshot(read_state(spark, state, "patches")).select(
         "user_id", "birth_year", "resident_country_code")
     # Money types per user are a small set (one entry per distinct type).
-    seen = spark.read.parquet(f"{state}/seen").groupBy("user_id").agg(
+    seen = read_state(spark, state, "seen").groupBy("user_id").agg(
         F.array_sort(F.collect_set("money_type")).alias("seen_money_types"))
     return profiles.join(seen, "user_id", "full_outer").select(
         "user_id", "birth_year", "resident_country_code",
@@ -457,7 +456,8 @@ def state_schema_evolution(spark: SparkSession, folder: str, cut: dt.datetime =
     last = latest_committed(spark, f"{root}/state", 10**6)
     k = int(last.rsplit("v", 1)[1])
     evolved = f"{root}/state/v{k + 1:06d}"
-    for name in ("clock", "starts", "buffer", "patches", "seen"):
+    # Growing tables keep their history in the earlier versions; the others carry over.
+    for name in ("clock", "buffer"):
         spark.read.parquet(f"{last}/{name}").write.mode("overwrite").parquet(f"{evolved}/{name}")
     evolve_state(spark, last, "pending", MONEY_DDL.replace("kafka_partition int", "kafka_partition bigint")
                  + ", reason string, note string", evolved)
