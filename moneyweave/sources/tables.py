@@ -26,10 +26,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_log(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """All landed rows of one topic's log, with a ``topic`` column; copies kept."""
+def read_log(spark: SparkSession, folder: str, topic: str, with_key: bool = False) -> DataFrame:
+    """All landed rows of one topic's log, with a ``topic`` column; copies kept.
+
+    The producer's message key is left out unless asked for: the payload carries
+    the user id, and leaving the column out keeps it out of the scan.
+    """
     df = read_table(spark, folder, LOG_TABLE[topic])
-    return df.select(F.lit(topic).alias("topic"), *[F.col(c) for c in LOG_COLUMNS]).withColumn(
+    cols = [c for c in LOG_COLUMNS if with_key or c != "msg_key"]
+    return df.select(F.lit(topic).alias("topic"), *[F.col(c) for c in cols]).withColumn(
         "arrived_at", F.col("arrived_at").cast("timestamp")
     )
 

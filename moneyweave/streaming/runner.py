@@ -32,7 +32,7 @@ UTC = dt.timezone.utc
 
 def raw_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The three logs as raw rows with a ``topic`` column, copies kept."""
-    return reduce(DataFrame.unionByName, [read_log(spark, folder, t) for t in TOPICS])
+    return reduce(DataFrame.unionByName, [read_log(spark, folder, t, with_key=True) for t in TOPICS])
 
 
 def stage_logs(spark: SparkSession, folder: str, stage_dir: str, slice_by_day: bool = False,
