@@ -166,7 +166,7 @@ def _prepare(messages: DataFrame, topic: str) -> DataFrame:
     )
     # A one-row generator per message keeps the parse and the checks below it: the
     # optimizer cannot push later filters on these columns underneath (which would
-    # re-parse the payload once per reference), and the rules above it stay small.
+    # re-parse the payload once per use), and the rules above it stay small.
     return prepared.select(F.inline(F.array(F.struct(*[F.col(c) for c in prepared.columns]))))
 
 

@@ -1,4 +1,4 @@
-"""Reading the landed message logs and the reference tables.
+"""Reading the landed message logs and the lookup tables.
 
 A folder holds one parquet table per name: ``wallet_log``, ``user_log`` and
 ``session_log`` (one row per landed message, payload still JSON text), plus

@@ -134,7 +134,7 @@ def test_profile_at_watermark(spark):
     assert (r["birth_year"], r["resident_country_code"], r["has_profile"]) == ("1978", None, True)
 
 
-def test_first_occurrence_reference_case(spark):
+def test_first_occurrence_per_user_and_type(spark):
     m = money(spark, [(1, 0, "a", "u1", None, at(1), "A", False), (2, 0, "b", "u2", None, at(2), "A", False),
                       (3, 0, "c", "u1", None, at(3), "A", False), (4, 0, "d", "u1", None, at(4), "B", False),
                       (5, 0, "e", "u1", None, at(5), "b", False)])
