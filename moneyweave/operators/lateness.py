@@ -26,22 +26,27 @@ def watermark_before_arrival(
     topic_times: dict[str, DataFrame],
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    probe_topic: str | None = None,
 ) -> DataFrame:
     """Adds ``watermark`` to each probe row (by its ``arrived_at``).
 
     ``topic_times`` maps a topic name to its valid messages' (arrived_at,
-    processed_at). A topic with nothing earlier makes the watermark null.
+    processed_at). When the probes are themselves all the valid messages of a
+    topic, name it as ``probe_topic``: their event times then count for that
+    topic and the topic is read once. A topic with nothing earlier makes the
+    watermark null.
     """
-    names = sorted(topic_times)
+    names = sorted(set(topic_times) | ({probe_topic} if probe_topic else set()))
     value_cols = [f"_max_{n}" for n in names]
     probe_cols = probes.columns
     marked = probes.select(
         *[F.col(c) for c in probe_cols],
         F.lit(True).alias("_probe"),
-        *[F.lit(None).cast("timestamp").alias(v) for v in value_cols],
+        *[(F.col("processed_at") if n == probe_topic else F.lit(None).cast("timestamp")).alias(f"_max_{n}")
+          for n in names],
     )
     parts = [marked]
-    for n in names:
+    for n in sorted(topic_times):
         t = topic_times[n].select("arrived_at", "processed_at")
         parts.append(
             t.select(

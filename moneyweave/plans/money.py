@@ -31,10 +31,20 @@ def dedup_sliding_ttl(spark: SparkSession, folder: str, ttl_seconds: int = dedup
 
 
 def late_money(spark: SparkSession, folder: str) -> DataFrame:
-    """All money rows with the watermark they arrive at and whether they are late."""
-    return mark_late(
-        money_events(spark, folder), event_times(spark, folder, "wallet"), event_times(spark, folder, "session")
+    """All money rows with the watermark they arrive at and whether they are late.
+
+    Every valid wallet message feeds the wallet clock and the money among them are
+    marked, so the wallet log is decoded once.
+    """
+    from moneyweave.operators.lateness import DEFAULT_DELAY_SECONDS, watermark_before_arrival
+    from moneyweave.operators.selection import MONEY_COLUMNS, MONEY_TYPES
+
+    wallet = valid_events(spark, folder, "wallet")
+    marked = watermark_before_arrival(
+        wallet, {"session": event_times(spark, folder, "session")}, DEFAULT_DELAY_SECONDS, probe_topic="wallet"
     )
+    money = marked.where(F.col("type").isin(*MONEY_TYPES)).select(*MONEY_COLUMNS, "watermark")
+    return money.withColumn("is_late", F.coalesce(F.col("processed_at") < F.col("watermark"), F.lit(False)))
 
 
 def route_late(spark: SparkSession, folder: str) -> DataFrame:
