@@ -23,6 +23,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the folder. Applies the settings the jobs rely on (UTC session time
+    zone for day boundaries, adaptive execution) to the session first."""
+    from moneyweave.session import apply_required_conf
+
+    apply_required_conf(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -318,18 +318,53 @@ def stream_enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return outputs(spark, root, "enriched")
 
 
+def route_late_step(spark, raw, prev, state_dir, out_dir, close):
+    """Marks money late against the watermark its micro-batch runs with (wallet and session clocks).
+
+    Late money goes to the lookup; on-time money to the session state. Patches are
+    kept so that late money can be given the profile the stage holds: patches of
+    earlier micro-batches at or below the watermark.
+    """
+    valid, money = _money_batch(spark, raw, out_dir)
+    clock = Clock(spark, prev)
+    wm = _lit_ts(clock.watermark)
+    late = F.coalesce(F.col("processed_at") < wm, F.lit(False))
+    routed = money.select(
+        "kafka_partition", "kafka_offset", "id", "user_id", "processed_at", "arrived_at",
+        wm.alias("watermark"), late.alias("is_late"),
+        F.when(late, F.lit("lookup")).otherwise(F.lit("state")).alias("route"),
+    )
+    _write(routed, f"{out_dir}/routes")
+    if clock.watermark is not None:
+        held = read_state(spark, prev, "patches").where(F.col("processed_at") <= wm)
+        profile = profile_snapshot(held).select("user_id", "birth_year", "resident_country_code")
+        late_rows = spark.read.parquet(f"{out_dir}/routes").where("is_late")
+        _write(late_rows.join(profile, "user_id", "left").withColumn(
+            "has_profile", F.col("birth_year").isNotNull() | F.col("resident_country_code").isNotNull()),
+            f"{out_dir}/late_profile")
+    _write(profile_patches(select_profile_changes(valid["user"])).select(*PATCH_COLUMNS), f"{state_dir}/patches")
+    clock.advance(spark, valid, state_dir)
+    mark_committed(spark, state_dir)
+
+
 def stream_route_late(spark: SparkSession, folder: str) -> DataFrame:
     """Money in the stream, fed one arrival day per micro-batch, with the watermark its micro-batch ran
-    with and whether it was diverted as late."""
-    root = _enrichment_stream(spark, folder, by_day=True, close=False, name="route-late-stream")
+    with and whether it was diverted to the lookup as late."""
+    root = _stream(spark, folder, route_late_step, by_day=True, close=False, name="route-late-stream")
     return outputs(spark, root, "routes")
 
 
 def stream_late_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Late money in the stream with the profile the profile stage held at that moment."""
-    root = _enrichment_stream(spark, folder, by_day=True, close=False, name="late-profile-stream")
-    late = outputs(spark, root, "routes").where("is_late").select("kafka_partition", "kafka_offset", "watermark")
-    return outputs(spark, root, "enriched").join(late, ["kafka_partition", "kafka_offset"], "inner")
+    """Late money in the stream, fed one arrival day per micro-batch, with the profile the profile stage
+    held when it arrived: patches of earlier micro-batches up to the watermark. Emitted rows are never
+    corrected by patches that come later."""
+    root = _stream(spark, folder, route_late_step, by_day=True, close=False, name="late-profile-stream")
+    ddl = ("kafka_partition int, kafka_offset bigint, id string, user_id string, processed_at timestamp, "
+           "arrived_at timestamp, watermark timestamp, is_late boolean, route string, birth_year string, "
+           "resident_country_code string, has_profile boolean")
+    return outputs(spark, root, "late_profile", ddl).select(
+        "kafka_partition", "kafka_offset", "id", "user_id", "processed_at", "watermark",
+        "birth_year", "resident_country_code", "has_profile")
 
 
 def state_pending_money(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,14 @@ def midnight_cuts(spark: SparkSession, raw: DataFrame) -> list[dt.datetime]:
     return cuts
 
 
-def outputs(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One output table of every step, as one frame."""
-    return spark.read.parquet(f"{root}/out/*/{name}")
+def outputs(spark: SparkSession, root: str, name: str, ddl: str | None = None) -> DataFrame:
+    """One output table of every step, as one frame (empty with ``ddl`` when no step wrote it)."""
+    pattern = f"{root}/out/*/{name}"
+    if ddl is not None:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(pattern)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(path)
+        if found is None or len(found) == 0:
+            return spark.createDataFrame([], ddl)
+    return spark.read.parquet(pattern)
