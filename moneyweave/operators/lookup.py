@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-class LookupError_(RuntimeError):
-    """A lookup that must fail the job: a service error, a timeout or a missing session id."""
-
-
 def lookup_from_table(money: DataFrame, directory: DataFrame, on_missing_key: str = "null") -> DataFrame:
     """Adds ``client_country_code`` and ``found`` from the session directory, by session id.
 
@@ -67,6 +63,8 @@ def lookup_from_service(
         + [T.StructField("client_country_code", T.StringType()), T.StructField("found", T.BooleanType())]
     )
 
+    # The task function refers only to the standard library and pandas, so executors
+    # need nothing of this package to run it.
     def call_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         with cf.ThreadPoolExecutor(max_workers=max_in_flight) as pool:
@@ -77,7 +75,7 @@ def lookup_from_service(
                 for i, sid in enumerate(ids):
                     if sid is None or (isinstance(sid, float) and pd.isna(sid)):
                         if on_missing_key == "fail":
-                            raise LookupError_("lookup needs a session id")
+                            raise ValueError("lookup needs a session id")
                         continue
                     calls.append((i, sid))
                 # Windows of at most max_in_flight requests, all started together,
@@ -91,7 +89,7 @@ def lookup_from_service(
                         try:
                             answers[i] = fut.result(timeout=left)
                         except cf.TimeoutError as exc:
-                            raise LookupError_(f"session lookup timed out after {timeout_seconds}s") from exc
+                            raise TimeoutError(f"session lookup timed out after {timeout_seconds}s") from exc
                 out = batch.copy()
                 out["client_country_code"] = answers
                 out["found"] = [a is not None for a in answers]
