@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,22 +42,20 @@ def work_area(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when that is unset and
-    Spark runs in local mode is a fresh local folder taken (as in tests).
+    Spark runs in local mode is a fresh local folder taken (as in tests); the
+    Spark context remembers it, so every job of the session shares it.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="moneyweave-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, inside the shared work area."""
-    path = f"{work_area(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a fresh folder for one run of a job, inside the shared work area; Spark's writers create it."""
+    return f"{work_area(spark)}/{job}-{uuid.uuid4().hex[:12]}"
