@@ -17,10 +17,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    apply_required_conf(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """The id and text of each document, null texts as empty ones; other columns are left out of the scan."""
-    apply_required_conf(docs.sparkSession)
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+    limit_batches(docs.sparkSession)
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"))
 
 

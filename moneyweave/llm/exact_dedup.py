@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -57,15 +58,20 @@ def _merge_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """One entry per text of a run from entries sorted by run and text, the preferred document first."""
     held = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         rows = pa.Table.from_batches([batch])
         if held is not None:
             rows = pa.concat_tables([held, rows], promote_options="default")
-        merged = rows.group_by(["run", *KEY], use_threads=False).aggregate(
-            [("doc_id", "first"), ("row", "first"), ("copies", "sum")]
-        )
-        merged = merged.select(["run", *KEY, "doc_id_first", "row_first", "copies_sum"]).rename_columns(
-            ["run", *KEY, "doc_id", "row", "copies"]
-        )
+        n = rows.num_rows
+        differs = np.ones(n, bool)
+        differs[1:] = False
+        for name in ("run", *KEY):
+            column = rows[name]
+            differs[1:] |= pc.not_equal(column.slice(1), column.slice(0, n - 1)).to_numpy()
+        first = np.flatnonzero(differs)
+        copies = np.add.reduceat(rows["copies"].to_numpy(), first)
+        merged = rows.take(first).set_column(rows.schema.get_field_index("copies"), "copies", pa.array(copies))
         held = merged.slice(merged.num_rows - 1)  # its text may go on in the next batch
         yield from merged.slice(0, merged.num_rows - 1).to_batches()
     if held is not None:

@@ -7,12 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneyweave.llm import toxicity
+from moneyweave.llm import language, quality, toxicity
 from moneyweave.llm.byte_bpe import decode_documents, encode_documents
 from moneyweave.llm.common import read_documents
 from moneyweave.llm.decontamination import benchmark_matches
 from moneyweave.llm.exact_dedup import exact_duplicates
+from moneyweave.llm.licenses import license_scan
+from moneyweave.llm.privacy import KINDS, private_spans
 from moneyweave.llm.simhash_dedup import near_duplicates
+from moneyweave.llm.token_store import read_token_files, write_token_files
+from moneyweave.session import new_run_dir
 from moneyweave.sources.tables import read_table
 
 
@@ -63,3 +67,64 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | N
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that has learned from two documents in three."""
+    docs = read_documents(spark, folder)
+    model = language.train(docs.where(learning_row(F.col("doc_id"))))
+    found = language.identify(docs, model)
+    return found.select("doc_id", held_out(), "lang_pred", "score", "rejected")
+
+
+def token_file_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes the token files of all documents and reports each document's place and checksum as read back."""
+    definition = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = new_run_dir(spark, "token-files")
+    write_token_files(read_documents(spark, folder), definition, path, end_id=1)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences each document names, with the places of three fixed phrases."""
+    found = license_scan(read_documents(spark, folder))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").cast("long").alias("first_word"),
+        F.array_max("places.start").cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("places.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def joined_spans(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def span_count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in each document, and of the terms that give it away."""
+    found = private_spans(read_documents(spark, folder))
+    counts = [span_count("base", kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(joined_spans(F.col("base")), 256).alias("base_sha256"),
+        joined_spans(F.concat("base", "terms")).alias("spans"),
+    )
+
+
+def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document; addresses of pages name the document they show by its number."""
+    pages = read_table(spark, folder, "pages").select(
+        F.expr("try_cast(regexp_extract(url, '^[^?#]*/([0-9]+)', 1) as bigint)").alias("doc_id"), "url"
+    )
+    labels = read_table(spark, folder, "labels").where(learning_row(F.col("doc_id")))
+    scores = quality.quality_scores(read_documents(spark, folder), pages, labels)
+    return scores.select("doc_id", held_out(), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -37,13 +37,14 @@ FEATURES = ["terms", "term_share", "addressed", "disguised_terms", "disguised_sh
 WORD = re.compile(r"\S+")
 
 
+def beginnings(words: Column, letters: int) -> Column:
+    longer = F.filter(words, lambda w: F.length(w) > letters)
+    return F.transform(longer, lambda w: F.concat(F.substring(w, 1, letters), F.lit("~")))
+
+
 def term_forms(words: Column) -> Column:
     """The terms a text offers the lexicon: its distinct words and their beginnings (marked by a ``~``)."""
-    long = [
-        F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("~")))
-        for n in BEGINNINGS
-    ]
-    return F.array_distinct(F.concat(words, *long))
+    return F.array_distinct(F.concat(words, *[beginnings(words, n) for n in BEGINNINGS]))
 
 
 def learn_lexicon(labelled: DataFrame, size: int, min_texts: int = 5) -> list[str]:
