@@ -135,8 +135,6 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
     again = saved(twice.distinct(), "repeated-rows")
     if again.isEmpty():
         return left
-    single = without_rows(left, again)
-    repeated = left.join(
-        again.toDF("_id", "_hash"), (left["doc_id"] == F.col("_id")) & (text_hash(left["text"]) == F.col("_hash")), "left_semi"
-    )
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    same = left["doc_id"].eqNullSafe(again["doc_id"]) & (text_hash(left["text"]) == again["text_hash"])
+    thinned = left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_rows(left, again).unionByName(thinned)
