@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moneyweave.llm.common import saved, text_hash, texts
@@ -165,15 +165,22 @@ def revealing_terms(mentions: DataFrame, docs: DataFrame, threshold: float, min_
         .groupBy("entity", "n_entity", "term")
         .agg(F.count_distinct("text_hash").alias("n_both"), F.count_distinct("context").alias("contexts"))
     )
-    pairs = saved(together.where(F.col("contexts") >= min_contexts), "entity-terms")
+    n_docs = float(mentions.select("text_hash").distinct().count())
+
+    def discloses(n_term: Column) -> Column:
+        shared = F.log(F.lit(n_docs) * F.col("n_both") / (n_term * F.col("n_entity")))
+        held = F.log(F.lit(n_docs) / F.col("n_entity"))
+        return (held > 0) & (shared >= threshold * held)
+
+    # A term near many entities is in at least so many documents; most common words are ruled out by that alone.
+    least = each.select("text_hash", F.explode("terms").alias("term")).groupBy("term").agg(F.count_distinct("text_hash").alias("n_least"))
+    candidates = together.where(F.col("contexts") >= min_contexts).join(least, "term").where(discloses(F.col("n_least")))
+    pairs = saved(candidates, "entity-terms")
     if pairs.isEmpty():
         return None
     occurrences = saved(term_occurrences(docs, pairs.select("term").distinct()), "term-occurrences")
-    n_docs = mentions.select("text_hash").distinct().count()
     counts = occurrences.groupBy("term").agg(F.count_distinct("text_hash").alias("n_term"))
-    shared = F.log(F.lit(float(n_docs)) * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
-    held = F.log(F.lit(float(n_docs)) / F.col("n_entity"))
-    revealed = pairs.join(counts, "term").where((held > 0) & (shared >= threshold * held))
+    revealed = pairs.join(counts, "term").where(discloses(F.col("n_term")))
     return revealed.select("term").distinct(), occurrences
 
 
