@@ -9,7 +9,7 @@ failing one, in this order:
 ``bad_json``       the payload is not one complete JSON object
 ``unknown_type``   ``type`` is not exactly one of the topic's tags
 ``missing_field``  a field of the variant is absent or JSON null (only ``userSessionId`` may be)
-``wrong_type``     a field has the wrong JSON type
+``wrong_type``     a field has the wrong JSON type, or a number too large for its column
 ``bad_uuid``       ``id``, ``userId`` or a present ``userSessionId`` is not 8-4-4-4-12 hex digits
 ``bad_time``       ``processedAt`` is neither ISO-8601 with 'T' and a zone, nor integer epoch milliseconds
 
@@ -89,6 +89,8 @@ DECODED_COLUMNS = {
 ERROR_CODES = ["tombstone", "bad_json", "unknown_type", "missing_field", "wrong_type", "bad_uuid", "bad_time"]
 
 MONEY_DECIMAL = "decimal(38,9)"
+# Years 1 to 9999; a greater number, such as a time in nanoseconds, is not a time in milliseconds.
+EPOCH_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 ISO_UTC_ZONE_PATTERN = r"(Z|\+00:00)\z"
@@ -96,10 +98,17 @@ _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOAT_KINDS = ["FLOAT", "DOUBLE"]
 
 
-def parsed(payload: Column) -> Column:
-    """The payload as VARIANT when it is one complete JSON object, else null."""
-    text_is_object = payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*\z")
-    return F.when(text_is_object, F.try_parse_json(payload))
+def with_parsed(messages: DataFrame) -> DataFrame:
+    """Adds ``_v``: the payload as VARIANT when it is one complete JSON object, else null.
+
+    The parser ignores what follows the first value. So the payload is parsed as the
+    first of two elements of an array: anything after the object spoils the array or
+    moves its end.
+    """
+    wrapped = messages.withColumn("_w", F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(",0]"))))
+    alone = F.expr("try_variant_get(_w, '$[1]', 'int') = 0 AND try_variant_get(_w, '$[2]', 'variant') IS NULL")
+    is_object = F.col("payload").rlike(r"^\s*\{")
+    return wrapped.withColumn("_v", F.when(is_object & alone, F.expr("try_variant_get(_w, '$[0]', 'variant')"))).drop("_w")
 
 
 def field(v: Column, name: str) -> Column:
@@ -143,7 +152,7 @@ def _field_kinds(topic: str) -> dict[str, str]:
 
 def _prepare(messages: DataFrame, topic: str) -> DataFrame:
     """Parses each payload once and extracts every field's JSON kind, text and checks once."""
-    df = messages.withColumn("_v", parsed(F.col("payload")))
+    df = with_parsed(messages)
     names = _all_fields(topic)
     cols = [f"schema_of_variant(try_variant_get(_v, '$.{f}', 'variant')) AS _k_{f}" for f in names]
     cols += [f"try_variant_get(_v, '$.{f}', 'string') AS _t_{f}" for f in names]
@@ -194,7 +203,8 @@ def event_time(v) -> Column:
     k = kind(v, "processedAt")
     raw = text(v, "processedAt")
     from_iso = F.when(raw.rlike(ISO_TIME_PATTERN), raw.try_cast("timestamp"))
-    from_epoch = F.timestamp_millis(F.when(k.isin(*_INTEGER_KINDS), raw).try_cast("bigint"))
+    epoch = F.when(k.isin(*_INTEGER_KINDS), raw).try_cast("bigint")
+    from_epoch = F.timestamp_millis(F.when(epoch.between(*EPOCH_MILLIS), epoch))
     instant = F.when(k == F.lit("STRING"), from_iso).when(k.isin(*_INTEGER_KINDS), from_epoch)
     return F.date_trunc("MILLISECOND", instant)
 
@@ -216,8 +226,8 @@ def _sql_absent(f: str) -> str:
 
 def _sql_kind_ok(f: str, expected: str) -> str:
     k = f"_k_{f}"
-    if expected == "number":
-        return _SQL_NUMBER.format(k=k)
+    if expected == "number":  # that the decoded column can hold
+        return f"({_SQL_NUMBER.format(k=k)} AND try_variant_get(_v, '$.{f}', '{MONEY_DECIMAL}') IS NOT NULL)"
     if expected == "boolean":
         return f"{k} = 'BOOLEAN'"
     if expected == "time":

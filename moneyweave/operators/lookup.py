@@ -11,7 +11,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,14 +32,18 @@ def lookup_from_table(money: DataFrame, directory: DataFrame, on_missing_key: st
                        F.col("kafka_offset").cast("string"))
     keyed = money.withColumn("_lookup_key", F.coalesce(F.col("user_session_id"), own_key))
     out = keyed.join(d, keyed["_lookup_key"] == d["_sid"], "left").drop("_lookup_key")
+    found, country = F.coalesce(F.col("_hit"), F.lit(False)), F.col("_country")
     if on_missing_key == "fail":
-        out = out.withColumn(
-            "_check",
-            F.when(F.col("user_session_id").isNull(), F.raise_error(F.lit("lookup needs a session id"))),
-        ).drop("_check")
-    return out.withColumn("found", F.coalesce(F.col("_hit"), F.lit(False))).withColumn(
-        "client_country_code", F.col("_country")
-    ).drop("_sid", "_country", "_hit")
+        # Part of both output columns: a check in a column of its own would be optimized away.
+        missing = F.col("user_session_id").isNull()
+        found, country = (F.when(missing, missing_key_error(kind)).otherwise(c)
+                          for c, kind in ((found, "boolean"), (country, "string")))
+    return out.withColumn("found", found).withColumn("client_country_code", country).drop("_sid", "_country", "_hit")
+
+
+def missing_key_error(kind: str) -> Column:
+    """An expression that fails the job when it is evaluated."""
+    return F.raise_error(F.lit("lookup needs a session id")).cast(kind)
 
 
 def lookup_from_service(
@@ -67,7 +71,8 @@ def lookup_from_service(
     # need nothing of this package to run it.
     def call_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        with cf.ThreadPoolExecutor(max_workers=max_in_flight) as pool:
+        pool = cf.ThreadPoolExecutor(max_workers=max_in_flight)
+        try:
             for batch in batches:
                 ids = batch["user_session_id"].tolist()
                 answers: list[str | None] = [None] * len(ids)
@@ -94,5 +99,8 @@ def lookup_from_service(
                 out["client_country_code"] = answers
                 out["found"] = [a is not None for a in answers]
                 yield out
+        finally:
+            # A request that hangs must not hold up the failure it caused.
+            pool.shutdown(wait=False, cancel_futures=True)
 
     return money.mapInPandas(call_batches, schema)

@@ -72,40 +72,32 @@ def profile_asof(
     )
 
 
-def profile_snapshot(patches: DataFrame) -> DataFrame:
-    """The current profile of every user with a patch, with the time each value was set."""
-    order = F.struct("processed_at", "id", "arrived_at", "kafka_partition", "kafka_offset")
-    aggs = []
-    for attr, at in ATTRIBUTES.items():
-        pick = F.when(F.col(attr).isNotNull(), order)
-        aggs.append(F.max_by(F.struct(F.col(attr).alias("v"), F.col("processed_at").alias("t")), pick).alias(attr))
-    return patches.groupBy("user_id").agg(*aggs).select(
-        "user_id",
-        F.col("birth_year.v").alias("birth_year"),
-        F.col("birth_year.t").alias("birth_year_at"),
-        F.col("resident_country_code.v").alias("resident_country_code"),
-        F.col("resident_country_code.t").alias("resident_country_at"),
-    )
+def profile_winners(patches: DataFrame) -> DataFrame:
+    """Per user and attribute the winning patch, as a struct that sorts in patch order and ends in the value."""
+    picks = [
+        F.max(F.when(F.col(attr).isNotNull(), F.struct(*PATCH_ORDER, F.col(attr).alias("value")))).alias(attr)
+        for attr in ATTRIBUTES
+    ]
+    return patches.groupBy("user_id").agg(*picks)
 
 
-def merge_snapshots(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merges a snapshot of new patches into a profile table.
+def merge_winners(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """The winners of both sides. Merging the same updates again, or in another order, changes nothing."""
+    both = current.select("user_id", *ATTRIBUTES).unionByName(updates.select("user_id", *ATTRIBUTES))
+    return both.groupBy("user_id").agg(*[F.max(attr).alias(attr) for attr in ATTRIBUTES])
 
-    Per attribute the value with the newer event time wins; at equal times the
-    table keeps its value unless the update's is set and the table's is not.
-    Merging the same updates again changes nothing.
-    """
-    c = current.alias("c")
-    u = updates.alias("u")
-    joined = c.join(u, F.col("c.user_id") == F.col("u.user_id"), "full_outer")
-    cols = [F.coalesce(F.col("c.user_id"), F.col("u.user_id")).alias("user_id")]
+
+def current_profiles(winners: DataFrame) -> DataFrame:
+    """The values of the winning patches, with the time each was set."""
+    columns = []
     for attr, at in ATTRIBUTES.items():
-        take_update = F.col(f"u.{at}").isNotNull() & (
-            F.col(f"c.{at}").isNull() | (F.col(f"u.{at}") > F.col(f"c.{at}"))
-        )
-        cols.append(F.when(take_update, F.col(f"u.{attr}")).otherwise(F.col(f"c.{attr}")).alias(attr))
-        cols.append(F.when(take_update, F.col(f"u.{at}")).otherwise(F.col(f"c.{at}")).alias(at))
-    return joined.select(*cols)
+        columns += [F.col(f"{attr}.value").alias(attr), F.col(f"{attr}.processed_at").alias(at)]
+    return winners.select("user_id", *columns)
+
+
+def profile_snapshot(patches: DataFrame) -> DataFrame:
+    """The current profile of every user with a patch, with the time each value was set."""
+    return current_profiles(profile_winners(patches))
 
 
 def profile_history(patches: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

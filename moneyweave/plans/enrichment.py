@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from moneyweave.functions.payload import decode
 from moneyweave.operators.dedup import DEFAULT_TTL_SECONDS, dedup_sliding_ttl
 from moneyweave.operators.lateness import DEFAULT_DELAY_SECONDS, mark_late
-from moneyweave.operators.lookup import lookup_from_table
+from moneyweave.operators.lookup import lookup_from_table, missing_key_error
 from moneyweave.operators.occurrence import flag_first_occurrence
 from moneyweave.operators.profiles import profile_asof
 from moneyweave.operators.selection import (
@@ -101,11 +101,9 @@ def session_stage(
         directory,
         "null",
     ).withColumnRenamed("user_session_id", "_lookup_id").withColumnRenamed("_sid_kept", "user_session_id")
-    if settings.on_missing_key == "fail":
-        looked = looked.withColumn(
-            "_check", F.when(send & F.col("user_session_id").isNull(), F.raise_error(F.lit("lookup needs a session id")))
-        ).drop("_check")
     route = F.when(send, F.lit("lookup")).otherwise(F.col("outcome"))
+    if settings.on_missing_key == "fail":
+        route = F.when(send & F.col("user_session_id").isNull(), missing_key_error("string")).otherwise(route)
     return looked.select(
         *MONEY_COLUMNS,
         route.alias("route"),

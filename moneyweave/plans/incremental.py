@@ -24,6 +24,7 @@ a step writes in proportion to its batch, not to the history.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,7 +140,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def mark_committed(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([(1,)], "ok int").coalesce(1).write.mode("overwrite").parquet(f"{path}/{COMMIT_MARKER}")
+    p, fs = _fs(spark, f"{path}/{COMMIT_MARKER}")
+    fs.create(p, True).close()
 
 
 def committed_versions(spark: SparkSession, root: str, below: int) -> list[int]:
@@ -166,11 +168,19 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _write_all(tables: dict[str, DataFrame]) -> None:
+    """Writes tables that do not depend on each other side by side, so that small jobs do not wait for one another."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda path: _write(tables[path], path), tables))
+
+
 def land_batch(spark: SparkSession, raw: DataFrame, work: str) -> dict[str, DataFrame]:
     """Decodes a batch of raw log rows (with ``topic``) once, writes it, and reads it back per topic."""
+    tables = {}
     for t in TOPICS:
         rows = raw.where(F.col("topic") == t).dropDuplicates(["kafka_partition", "kafka_offset"])
-        _write(decode(rows, t).drop("topic"), f"{work}/landed/topic={t}")
+        tables[f"{work}/landed/topic={t}"] = decode(rows, t).drop("topic")
+    _write_all(tables)
     return {t: spark.read.parquet(f"{work}/landed/topic={t}") for t in TOPICS}
 
 
@@ -214,7 +224,7 @@ def run_step(
             F.lit(t).alias("topic"), "kafka_partition", "kafka_offset", "arrived_at", "payload", "error"
         )
         quarantine = q if quarantine is None else quarantine.unionByName(q)
-    _write(quarantine, f"{out_dir}/quarantine")
+    outputs = {f"{out_dir}/quarantine": quarantine}
 
     wallet = _valid(landed["wallet"], "wallet")
     users = _valid(landed["user"], "user")
@@ -269,8 +279,8 @@ def run_step(
 
     _write(marked, f"{out_dir}/_work/marked")
     marked = spark.read.parquet(f"{out_dir}/_work/marked")
-    _write(marked.select("kafka_partition", "kafka_offset", "id", "user_id", "processed_at", "arrived_at",
-                         "watermark", "is_late"), f"{out_dir}/routes")
+    outputs[f"{out_dir}/routes"] = marked.select(
+        "kafka_partition", "kafka_offset", "id", "user_id", "processed_at", "arrived_at", "watermark", "is_late")
 
     # 3. hold on-time money until the watermark reaches it (streaming)
     late = marked.where("is_late").select(*MONEY_COLUMNS, "watermark")
@@ -330,11 +340,15 @@ def run_step(
     new_pairs = seen.select("user_id", "money_type", F.lit(True).alias("_seen"))
     flagged_out = ranked.join(new_pairs, ["user_id", "money_type"], "left").withColumn(
         "first_occurrence", F.col("first_occurrence") & F.col("_seen").isNull()).drop("_seen")
-    _write(flagged_out.select(*ENRICHED_COLUMNS), f"{out_dir}/enriched")
-    emitted_back = spark.read.parquet(f"{out_dir}/enriched")
+    outputs[f"{out_dir}/enriched"] = flagged_out.select(*ENRICHED_COLUMNS)
 
     # 6. next state
-    _write(next_keys, f"{state_dir}/dedup")
+    outputs |= {f"{state_dir}/dedup": next_keys, f"{state_dir}/starts": new_starts,
+                f"{state_dir}/pending": pending, f"{state_dir}/patches": new_patches}
+    if cfg.hold_until_watermark:
+        outputs[f"{state_dir}/buffer"] = still_held
+    _write_all(outputs)
+    emitted_back = spark.read.parquet(f"{out_dir}/enriched")
     batch_clock = (
         wallet.select(F.col("processed_at").alias("w"), F.lit(None).cast("timestamp").alias("s"),
                       F.lit(None).cast("timestamp").alias("u"))
@@ -354,15 +368,9 @@ def run_step(
           later(clock["user_max"], batch_clock["u"]), batch_watermark)],
         STATE_DDL["clock"],
     )
-    _write(next_clock.coalesce(1), f"{state_dir}/clock")
-    _write(new_starts, f"{state_dir}/starts")
-    _write(pending, f"{state_dir}/pending")
-    if cfg.hold_until_watermark:
-        _write(still_held, f"{state_dir}/buffer")
-    _write(new_patches, f"{state_dir}/patches")
     fresh_pairs = emitted_back.select("user_id", "money_type").distinct().join(
         seen, ["user_id", "money_type"], "left_anti")
-    _write(fresh_pairs, f"{state_dir}/seen")
+    _write_all({f"{state_dir}/clock": next_clock.coalesce(1), f"{state_dir}/seen": fresh_pairs})
     mark_committed(spark, state_dir)
 
 

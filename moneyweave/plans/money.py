@@ -67,8 +67,14 @@ def session_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_pending(spark: SparkSession, folder: str) -> DataFrame:
-    """Current money whose session no start can serve, with the reason ('unknown' or 'expired')."""
-    return sessions.session_pending(money_events(spark, folder), session_starts(spark, folder))
+    """Current money whose session no start can serve, with the reason ('unknown' or 'expired').
+
+    The rows are written as a table, from which a later run can release them."""
+    from moneyweave.session import new_run_dir
+
+    table = f"{new_run_dir(spark, 'pending-money')}/pending"
+    sessions.session_pending(money_events(spark, folder), session_starts(spark, folder)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def session_release(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneyweave.operators.profiles import merge_snapshots, profile_snapshot
+from moneyweave.operators.profiles import current_profiles, merge_winners, profile_winners
 from moneyweave.plans.delivery import _exists
 from moneyweave.plans.inputs import patches as read_patches
 from moneyweave.session import new_run_dir
@@ -28,16 +28,16 @@ def _bucket(buckets: int):
 
 def merge_profile_batch(spark: SparkSession, table: str, patches: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upserts one batch of patches into the profile table at ``table``."""
-    updates = profile_snapshot(patches).withColumn("bucket", _bucket(buckets))
+    updates = profile_winners(patches).withColumn("bucket", _bucket(buckets))
     staged = f"{table}__staged_{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
     if _exists(spark, table):
         current = spark.read.parquet(table)
         touched = updates.select("bucket").distinct()
         affected = current.join(touched, "bucket", "left_semi").drop("bucket")
-        merged = merge_snapshots(affected, updates.drop("bucket")).withColumn("bucket", _bucket(buckets))
+        merged = merge_winners(affected, updates.drop("bucket")).withColumn("bucket", _bucket(buckets))
     else:
         merged = updates
-    merged.select(*PROFILE_COLUMNS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged)
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -62,4 +62,4 @@ def merge_profile_updates(spark: SparkSession, folder: str, cuts: list[dt.dateti
         if hi is not None:
             batch = batch.where(F.col("arrived_at") < F.lit(hi).cast("timestamp"))
         merge_profile_batch(spark, table, batch)
-    return spark.read.parquet(table).select(*PROFILE_COLUMNS)
+    return current_profiles(spark.read.parquet(table)).select(*PROFILE_COLUMNS)
