@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from tokenizers import Tokenizer
 from moneyweave.llm.common import text_hash, texts
 
 WORD = re.compile("[^ \t-\r]+")  # the tokenizer never joins characters across these spaces
-REMEMBERED = 500_000  # words whose ids a task keeps; beyond that it starts afresh
+REMEMBERED = 400_000  # words whose ids a worker keeps, some 80 MB; beyond that it starts afresh
+WORDS_AT_ONCE = 2_000
 DICTIONARY_BYTES = 65_536
 BLOCKS = """shard long, block long, first_id long, last_id long, start long, tokens long, doc_ids array<long>,
  counts array<long>, offsets array<long>, frames binary, width int, dictionary_hash string"""
@@ -39,6 +42,7 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.packed = "<{}H" if self.width == 2 else "<{}I"
         self.known: dict[str, bytes] = {}
 
     def encode(self, rows: list[str], end_id: int) -> list[bytes]:
@@ -48,12 +52,20 @@ class WordTokenizer:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [word for word in set().union(*words) if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, kind).tobytes()
+        for i in range(0, len(new), WORDS_AT_ONCE):  # the tokenizer's own results take far more memory than the ids
+            part = new[i : i + WORDS_AT_ONCE]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = struct.pack(self.packed.format(len(found.ids)), *found.ids)
         end = np.array([end_id], kind).tobytes()
         return [b"".join(map(self.known.__getitem__, of_text)) + end for of_text in words]
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a Python worker; later tasks of the same job start from the words it knows."""
+    return WordTokenizer(definition)
+
+
 def train_dictionary(docs: DataFrame, definition: str, end_id: int, sample: int) -> bytes:
     """A dictionary from the ids of at most ``sample`` documents, those with the smallest id hashes.
 
@@ -88,7 +100,7 @@ def write_token_files(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, dictionary = shared.value
-        tokenizer = WordTokenizer(definition)
+        tokenizer = worker_tokenizer(definition)
         compressor = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         shard, start = TaskContext.get().partitionId(), 0
         for block, batch in enumerate(b for b in batches if b.num_rows):
