@@ -26,7 +26,7 @@ from moneyweave.llm.common import texts
 
 # The split pattern that belongs to the vocabulary: contractions, letters, digits, other characters, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 600_000  # pre-tokens whose ids a worker keeps, some 150 MB; beyond that it starts afresh
+REMEMBERED = 200_000  # pre-tokens whose ids a worker keeps, some 50 MB; beyond that it starts afresh
 
 
 def read_ranks(path: str) -> list[bytes]:
