@@ -13,6 +13,8 @@ size. The files are Parquet, so any store Spark writes to can hold them:
 from __future__ import annotations
 
 import hashlib
+import json
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -29,41 +31,75 @@ from tokenizers import Tokenizer
 from moneyweave.llm.common import text_hash, texts
 
 WORD = re.compile("[^ \t-\r]+")  # the tokenizer never joins characters across these spaces
+SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but characters to the tokenizer
+# The split pattern of the word vocabulary, and what it comes to in lower-case words of ASCII and western letters.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+WESTERN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# The characters that byte-level vocabularies write for bytes without a visible character of their own.
+BYTE_SIGNS = {byte: 256 + byte for byte in range(33)} | {byte: 162 + byte for byte in range(127, 161)} | {173: 323}
 REMEMBERED = 400_000  # words whose ids a worker keeps, some 80 MB; beyond that it starts afresh
-WORDS_AT_ONCE = 2_000
 DICTIONARY_BYTES = 65_536
 BLOCKS = """shard long, block long, first_id long, last_id long, start long, tokens long, doc_ids array<long>,
  counts array<long>, offsets array<long>, frames binary, width int, dictionary_hash string"""
 
 
-class WordTokenizer:
-    """Encodes texts word by word, each distinct word once; the ids equal those of whole texts."""
+def split_words(text: str) -> list[str]:
+    """Parts of a text that the tokenizer encodes independently of each other."""
+    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+
+
+class WordIds(dict):
+    """Ids of words as little-endian unsigned integers of ``width`` bytes, worked out when first asked for.
+
+    Words of ASCII and western letters are cut into parts here and only new parts go
+    to the tokenizer's model, if the tokenizer lower-cases and has the pattern above.
+    All other words, and any that may hold a special token, take the whole tokenizer.
+    """
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.packed = "<{}H" if self.width == 2 else "<{}I"
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, rows: list[str], end_id: int) -> list[bytes]:
-        """The ids of each text and the end id, as little-endian unsigned integers of ``width`` bytes."""
-        kind = f"<u{self.width}"
-        words = [WORD.findall(text) for text in rows]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [word for word in set().union(*words) if word not in self.known]
-        for i in range(0, len(new), WORDS_AT_ONCE):  # the tokenizer's own results take far more memory than the ids
-            part = new[i : i + WORDS_AT_ONCE]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = struct.pack(self.packed.format(len(found.ids)), *found.ids)
-        end = np.array([end_id], kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, of_text)) + end for of_text in words]
+        self.packed = struct.Struct("<H" if self.width == 2 else "<I").pack
+        self.cuts_western = json.dumps(PATTERN) in definition and '"Lowercase"' in definition
+
+    def __missing__(self, word: str) -> bytes:
+        if not self.cuts_western or not WESTERN.fullmatch(word) or "<|" in word:
+            ids = self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        else:
+            lower = word.lower()
+            parts = [lower] if lower.isalpha() else WESTERN_PARTS.findall(lower)
+            if len(parts) > 1:
+                ids = b"".join([self[part] for part in parts])
+            elif lower != word:
+                ids = self[lower]
+            else:
+                signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+                ids = self.pack([token.id for token in self.model.tokenize(signs)])
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) < 100:
+            self[word] = ids
+        return ids
+
+    def pack(self, ids: list[int]) -> bytes:
+        return b"".join([self.packed(i) for i in ids])
+
+    def encode(self, text: str, end_id: int) -> bytes:
+        """The ids of a whole text and the end id."""
+        return b"".join(map(self.__getitem__, split_words(text))) + self.pack([end_id])
 
 
 @lru_cache(maxsize=1)
-def worker_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of a Python worker; later tasks of the same job start from the words it knows."""
-    return WordTokenizer(definition)
+def worker_tokenizer(definition: str) -> WordIds:
+    """The tokenizer of a Python worker; later tasks of the same job start from the words it knows.
+
+    Tasks already keep all cores busy, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordIds(definition)
 
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int, sample: int) -> bytes:
@@ -74,7 +110,8 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int, sample: int)
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
     part = F.substring("text", 1, 20_000).alias("text")  # one long document shall not outweigh the others
     rows = docs.join(F.broadcast(picked), "doc_id").select(part).limit(sample).collect()
-    arrays = WordTokenizer(definition).encode([row["text"] for row in rows], end_id) if rows else []
+    tokenizer = WordIds(definition)
+    arrays = [tokenizer.encode(row["text"], end_id) for row in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except zstandard.ZstdError:
@@ -104,7 +141,7 @@ def write_token_files(
         compressor = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         shard, start = TaskContext.get().partitionId(), 0
         for block, batch in enumerate(b for b in batches if b.num_rows):
-            arrays = tokenizer.encode(batch["text"].to_pylist(), end_id)
+            arrays = [tokenizer.encode(text.as_py(), end_id) for text in batch["text"]]
             frames = [compressor.compress(ids) for ids in arrays]
             counts = [len(ids) // tokenizer.width for ids in arrays]
             ids = batch["doc_id"].to_pylist()

@@ -7,7 +7,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from moneyweave.llm.byte_bpe import PATTERN, PerfectHash, decode_documents, encode_documents, merge_bytes, read_ranks
-from moneyweave.llm.token_store import read_token_files, write_token_files
+from moneyweave.llm.token_store import WordIds, read_token_files, write_token_files
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 WORDS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -54,6 +54,20 @@ def test_documents_encode_and_decode(documents, entries):
     assert encode_documents(docs.where("false"), RANKS).count() == 0
 
 
+def test_words_encode_like_whole_texts():
+    with open(WORDS, encoding="utf-8") as lines:
+        definition = lines.read()
+    whole, words = Tokenizer.from_str(definition), WordIds(definition)
+    assert words.cuts_western
+    rng = random.Random(2)
+    signs = ["'s", "'LL", "'", "Ab", "the", "7", "42", "!?", "|", "<|", "<|endoftext|>", "é", "e\u0301", "\u0301", "ß", "À", "ÿ", "×", "ª", "œ", "Σ", "İ", "日", "_", "\x00", "\x7f"]
+    spaces = [" ", "\n", "\t", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u3000", "\u200b"]
+    for _ in range(3000):
+        text = "".join(rng.choice(signs if rng.random() < 0.8 else spaces) for _ in range(rng.randint(1, 12)))
+        ids = np.frombuffer(words.encode(text, 1), f"<u{words.width}").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids + [1], repr(text)
+
+
 def test_token_files_return_every_document_in_order(spark, documents, tmp_path):
     whole = Tokenizer.from_file(WORDS)
     texts = TEXTS + [f"text number {i} of many" for i in range(2500)]
