@@ -46,9 +46,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit) and ``text``, decoded from the ids."""
+    """``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit) and ``text``, decoded from the ids.
+
+    The ids are written before they are decoded, so that a task runs one Python worker at a time.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = decode_documents(encode_documents(docs, ranks), ranks)
+    encoded = saved(encode_documents(docs, ranks), "token-ids")
+    decoded = decode_documents(encoded, ranks)
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("text").cast("string").alias("text")
     )
