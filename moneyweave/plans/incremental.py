@@ -74,8 +74,10 @@ class StepConfig:
     late_profile: str = "event_time"
 
 
-def _schema(spark: SparkSession, ddl: str) -> T.StructType:
-    return spark.createDataFrame([], ddl).schema
+def one_row(spark: SparkSession, ddl: str, values: tuple) -> DataFrame:
+    """A table of one row of constants. Spark makes it itself, without the Python workers of ``createDataFrame``."""
+    fields = T.StructType.fromDDL(ddl).fields
+    return spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(fields, values)])
 
 
 MONEY_DDL = (
@@ -99,7 +101,8 @@ GROWING = ("starts", "patches", "seen", "keys")
 
 
 def empty_state(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], STATE_DDL[name])
+    ddl = STATE_DDL[name]
+    return one_row(spark, ddl, (None,) * len(T.StructType.fromDDL(ddl))).limit(0)
 
 
 def read_state(spark: SparkSession, state_dir: str | None, name: str) -> DataFrame:
@@ -121,7 +124,7 @@ def read_state(spark: SparkSession, state_dir: str | None, name: str) -> DataFra
     else:
         stored = spark.read.parquet(f"{state_dir}/{name}")
     present = set(stored.columns)
-    current = empty_state(spark, name).schema
+    current = T.StructType.fromDDL(STATE_DDL[name])
     return stored.select(*[
         (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in current.fields
@@ -212,12 +215,25 @@ def run_step(
     cfg: StepConfig = StepConfig(),
     close: bool = False,
 ) -> None:
-    """Handles one batch of raw messages and writes emitted rows, quarantine, pending and new state.
+    """Decodes one batch of raw messages and handles it with ``run_landed_step``."""
+    run_landed_step(spark, land_batch(spark, raw, f"{out_dir}/_work"), directory, prev_state, state_dir, out_dir, cfg, close)
+
+
+def run_landed_step(
+    spark: SparkSession,
+    landed: dict[str, DataFrame],
+    directory: DataFrame,
+    prev_state: str | None,
+    state_dir: str,
+    out_dir: str,
+    cfg: StepConfig = StepConfig(),
+    close: bool = False,
+) -> None:
+    """Handles one batch of decoded messages and writes emitted rows, quarantine, pending and new state.
 
     ``close`` releases everything still buffered (the watermark moves to the end of time).
     """
     s = cfg.settings
-    landed = land_batch(spark, raw, f"{out_dir}/_work")
     quarantine = None
     for t in TOPICS:
         q = landed[t].where(F.col("error").isNotNull()).select(
@@ -246,12 +262,10 @@ def run_step(
         F.lit(-1).alias("kafka_partition"), F.lit(-1).cast("bigint").alias("kafka_offset"),
         F.col("last_arrived_at").alias("arrived_at"), "id", "user_id", F.lit(False).alias("_new"),
     )
-    candidates = money.select("kafka_partition", "kafka_offset", "arrived_at", "id", "user_id",
-                              F.lit(True).alias("_new"))
-    _write(flag_sliding_ttl(prior_rows.unionByName(candidates), s.dedup_ttl_seconds), f"{out_dir}/_work/dedup")
+    candidates = prior_rows.unionByName(money.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    _write(flag_sliding_ttl(candidates, s.dedup_ttl_seconds), f"{out_dir}/_work/dedup")
     flagged = spark.read.parquet(f"{out_dir}/_work/dedup")
-    passing_keys = flagged.where(F.col("_new") & F.col("_passes")).select("kafka_partition", "kafka_offset")
-    passing = money.join(passing_keys, ["kafka_partition", "kafka_offset"], "left_semi")
+    passing = flagged.where(F.col("_new") & F.col("_passes")).select(*money.columns)
     # Later deliveries arrive after this batch, so a key last seen a TTL before
     # the batch's latest arrival can only pass again: forget it.
     horizon = flagged.agg(F.max("arrived_at").alias("_hi")).first()["_hi"]
@@ -263,8 +277,8 @@ def run_step(
     # 2. lateness
     if cfg.lateness == "arrival":
         def carried(value):
-            rows = [(FAR_PAST, value)] if value is not None else []
-            return spark.createDataFrame(rows, "arrived_at timestamp, processed_at timestamp")
+            row = one_row(spark, "arrived_at timestamp, processed_at timestamp", (FAR_PAST, value))
+            return row if value is not None else row.limit(0)
 
         prior_w, prior_s = carried(clock["wallet_max"]), carried(clock["session_max"])
         marked = watermark_before_arrival(
@@ -347,8 +361,6 @@ def run_step(
                 f"{state_dir}/pending": pending, f"{state_dir}/patches": new_patches}
     if cfg.hold_until_watermark:
         outputs[f"{state_dir}/buffer"] = still_held
-    _write_all(outputs)
-    emitted_back = spark.read.parquet(f"{out_dir}/enriched")
     batch_clock = (
         wallet.select(F.col("processed_at").alias("w"), F.lit(None).cast("timestamp").alias("s"),
                       F.lit(None).cast("timestamp").alias("u"))
@@ -363,14 +375,12 @@ def run_step(
     def later(a, b):
         return b if a is None else a if b is None else max(a, b)
 
-    next_clock = spark.createDataFrame(
-        [(later(clock["wallet_max"], batch_clock["w"]), later(clock["session_max"], batch_clock["s"]),
-          later(clock["user_max"], batch_clock["u"]), batch_watermark)],
-        STATE_DDL["clock"],
-    )
-    fresh_pairs = emitted_back.select("user_id", "money_type").distinct().join(
-        seen, ["user_id", "money_type"], "left_anti")
-    _write_all({f"{state_dir}/clock": next_clock.coalesce(1), f"{state_dir}/seen": fresh_pairs})
+    next_clock = one_row(spark, STATE_DDL["clock"], (
+        later(clock["wallet_max"], batch_clock["w"]), later(clock["session_max"], batch_clock["s"]),
+        later(clock["user_max"], batch_clock["u"]), batch_watermark,
+    ))
+    fresh_pairs = emitted.select("user_id", "money_type").distinct().join(seen, ["user_id", "money_type"], "left_anti")
+    _write_all(outputs | {f"{state_dir}/clock": next_clock, f"{state_dir}/seen": fresh_pairs})
     mark_committed(spark, state_dir)
 
 
@@ -383,9 +393,25 @@ def enrichment_step(cfg: StepConfig, directory: DataFrame):
     return step
 
 
+def land_by_day(spark: SparkSession, raw: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Decodes raw log rows once into a table per topic, partitioned by arrival day (``day``)."""
+    tables = {t: f"{path}/topic={t}" for t in TOPICS}
+
+    def land(topic: str) -> None:
+        rows = raw.where(F.col("topic") == topic).dropDuplicates(["kafka_partition", "kafka_offset"])
+        decoded = decode(rows, topic).drop("topic").withColumn("day", F.to_date("arrived_at"))
+        decoded.write.partitionBy("day").parquet(tables[topic])
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(land, tables))
+    return {t: spark.read.parquet(table) for t, table in tables.items()}
+
+
 def enrich_incremental_batches(spark: SparkSession, folder: str, cuts: list[dt.datetime] | None = None) -> DataFrame:
     """Runs the enrichment as successive batch runs cut by arrival time (default: each midnight UTC),
-    carrying dedup, session, pending, profile and first-seen state; returns every run's emitted rows."""
+    carrying dedup, session, pending, profile and first-seen state; returns every run's emitted rows.
+
+    The logs are decoded once, by arrival day, and each run reads only the days it covers."""
     from moneyweave.session import new_run_dir
     from moneyweave.sources.tables import read_session_directory
     from moneyweave.streaming.runner import midnight_cuts, outputs, raw_logs, run_batches
@@ -393,6 +419,10 @@ def enrich_incremental_batches(spark: SparkSession, folder: str, cuts: list[dt.d
     root = new_run_dir(spark, "incremental")
     raw = raw_logs(spark, folder)
     cuts = cuts if cuts is not None else midnight_cuts(spark, raw)
-    step = enrichment_step(StepConfig(), read_session_directory(spark, folder))
-    run_batches(spark, step, raw, cuts, root)
+    directory = read_session_directory(spark, folder)
+
+    def step(landed: dict[str, DataFrame], prev_state: str | None, state_dir: str, out_dir: str) -> None:
+        run_landed_step(spark, landed, directory, prev_state, state_dir, out_dir)
+
+    run_batches(spark, step, land_by_day(spark, raw, f"{root}/landed"), cuts, root)
     return outputs(spark, root, "enriched")

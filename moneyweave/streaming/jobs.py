@@ -41,6 +41,7 @@ from moneyweave.plans.incremental import (
     enrichment_step,
     land_batch,
     mark_committed,
+    one_row,
     read_state,
 )
 from moneyweave.session import new_run_dir
@@ -72,7 +73,7 @@ class Clock:
         batch = {r["t"]: r["m"] for r in reduce(DataFrame.unionByName, frames).groupBy("t").agg(
             F.max("processed_at").alias("m")).collect()}
         new = [max([x for x in (self.maxima[t], batch.get(t)) if x is not None], default=None) for t in TOPICS]
-        spark.createDataFrame([(*new, self.watermark)], CLOCK_DDL).coalesce(1).write.mode("overwrite").parquet(
+        one_row(spark, CLOCK_DDL, (*new, self.watermark)).write.mode("overwrite").parquet(
             f"{state_dir}/clock")
 
 

@@ -111,19 +111,30 @@ def close_stream(spark: SparkSession, step: Step, root: str) -> None:
     step(spark, empty, latest_committed(spark, state_root, k), f"{state_root}/v{k:06d}", f"{out_root}/{k:06d}", True)
 
 
-def run_batches(spark: SparkSession, step: Step, raw: DataFrame, cuts: list[dt.datetime], root: str) -> None:
-    """Successive batch runs: run k handles rows with arrived_at in [cut k-1, cut k)."""
+def run_batches(
+    spark: SparkSession,
+    step: Callable[[dict[str, DataFrame], "str | None", str, str], None],
+    landed: dict[str, DataFrame],
+    cuts: list[dt.datetime],
+    root: str,
+) -> None:
+    """Successive batch runs over decoded logs: run k handles rows with arrived_at in [cut k-1, cut k).
+
+    The tables are partitioned by arrival day (``day``), so a run scans only the days it covers.
+    """
     state_root, out_root = f"{root}/state", f"{root}/out"
     bounds = [None, *cuts, None]
     for k in range(len(bounds) - 1):
-        lo, hi = bounds[k], bounds[k + 1]
-        rows = raw
-        if lo is not None:
-            rows = rows.where(F.col("arrived_at") >= F.lit(lo).cast("timestamp"))
-        if hi is not None:
-            rows = rows.where(F.col("arrived_at") < F.lit(hi).cast("timestamp"))
+        within = F.lit(True)
+        if bounds[k] is not None:
+            lo = F.lit(bounds[k]).cast("timestamp")
+            within = within & (F.col("day") >= F.to_date(lo)) & (F.col("arrived_at") >= lo)
+        if bounds[k + 1] is not None:
+            hi = F.lit(bounds[k + 1]).cast("timestamp")
+            within = within & (F.col("day") <= F.to_date(hi)) & (F.col("arrived_at") < hi)
+        rows = {topic: table.where(within).drop("day") for topic, table in landed.items()}
         prev = latest_committed(spark, state_root, k)
-        step(spark, rows, prev, f"{state_root}/v{k:06d}", f"{out_root}/{k:06d}", False)
+        step(rows, prev, f"{state_root}/v{k:06d}", f"{out_root}/{k:06d}")
 
 
 def midnight_cuts(spark: SparkSession, raw: DataFrame) -> list[dt.datetime]:
