@@ -31,7 +31,6 @@ from moneyweave.operators.selection import (
 )
 from moneyweave.operators.sessions import resolve_sessions
 from moneyweave.plans.enrichment import ENRICHED_COLUMNS, Settings
-from moneyweave.plans.enrichment import enrich as enrich_batch
 from moneyweave.plans.incremental import (
     MONEY_DDL,
     STATE_DDL,
@@ -40,6 +39,7 @@ from moneyweave.plans.incremental import (
     _write,
     enrichment_step,
     land_batch,
+    latest_committed,
     mark_committed,
     one_row,
     read_state,
@@ -248,8 +248,6 @@ def _stream(spark, folder, step, by_day=False, until=None, close=True, name="str
 
 
 def _last_state(spark: SparkSession, root: str) -> str:
-    from moneyweave.plans.incremental import latest_committed
-
     return latest_committed(spark, f"{root}/state", 10**6)
 
 
@@ -385,11 +383,12 @@ def state_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return profile_snapshot(patches).select("user_id", "birth_year", "resident_country_code")
 
 
-def _day_fed_state(spark, folder, cut):
+def _day_fed_state(spark, folder, cut, watched=("wallet", "session")):
+    """The state after the last micro-batch, and the watermark over the ``watched`` topics it ran with."""
     root = _stream(spark, folder, source_step, by_day=True, until=cut, close=False, name="state-stream")
     last = _last_state(spark, root)
-    ran_with = spark.read.parquet(f"{last}/clock").first()["ran_with"]
-    return last, ran_with
+    earlier = latest_committed(spark, f"{root}/state", int(last.rsplit("v", 1)[1]))
+    return last, Clock(spark, earlier, watched).watermark
 
 
 def state_sessions(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
@@ -406,8 +405,10 @@ def state_sessions(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_
 
 
 def state_buffered_patches(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
-    """Profile patches still waiting for the watermark after feeding one arrival day per micro-batch up to ``cut``."""
-    last, w = _day_fed_state(spark, folder, cut)
+    """Profile patches still waiting for the watermark after feeding one arrival day per micro-batch up to ``cut``.
+
+    The profile stage follows all three topics, so the slowest of them holds patches back."""
+    last, w = _day_fed_state(spark, folder, cut, watched=TOPICS)
     patches = read_state(spark, last, "patches")
     waiting = patches if w is None else patches.where(F.col("processed_at") > _lit_ts(w))
     return waiting.select("kafka_partition", "kafka_offset", "user_id", "id", "processed_at", "birth_year",
@@ -482,7 +483,7 @@ def state_schema_evolution(spark: SparkSession, folder: str, cut: dt.datetime =
     """Stops the streaming enrichment, changes the record of two state tables (pending money gains a
     field and widens its partition number; dedup keys gain a field), and restarts from the checkpoint
     with the evolved state, without reprocessing. Returns the sink's final rows."""
-    from moneyweave.plans.incremental import evolve_state, latest_committed, mark_committed
+    from moneyweave.plans.incremental import evolve_state
 
     step = enrichment_step(STREAM_CONFIG, read_session_directory(spark, folder))
     root = new_run_dir(spark, "evolving-stream")

@@ -1,6 +1,7 @@
 """Streaming jobs against their batch counterparts, and a stop and restart of the enrichment stream."""
 
 import datetime as dt
+import json
 import os
 
 import pandas as pd
@@ -70,3 +71,27 @@ def test_rerun_of_a_batch_rewrites_the_same_version(spark, data_dir):
     step(spark, raw, None, f"{root}/state/v000000", f"{root}/out/000000", False)
     again = outputs(spark, root, "enriched").toPandas()
     assert len(pd.concat([first, again]).drop_duplicates()) == len(first)
+
+
+def test_patches_wait_for_the_slowest_topic(spark, tmp_path):
+    # Messages made up for this test: the user topic is two hours behind the others after the first day.
+    def message(kind, number, event_time, **fields):
+        ids = {"id": f"00000000-0000-4000-8000-{number:012d}", "userId": "00000000-0000-4000-8000-00000000000a"}
+        return json.dumps({"type": kind, "processedAt": event_time, **ids, **fields})
+
+    address = {"address": "Main Street 1", "residentCountryCode": "DE", "postalCode": "10115"}
+    logs = {
+        "wallet": [("2025-06-01", message("KindOfWalletEvent", 1, "2025-06-01T12:00:00Z", somethingInteresting="x"))],
+        "session": [("2025-06-01", message("UserSessionCreatedEvent", 2, "2025-06-01T12:00:00Z", clientCountryCode="DE"))],
+        "user": [("2025-06-01", message("ChangeAddressEvent", 3, "2025-06-01T09:00:00Z", **address)),
+                 ("2025-06-01", message("ChangeAddressEvent", 4, "2025-06-01T10:00:00Z", **address)),
+                 ("2025-06-02", message("ChangeAddressEvent", 5, "2025-06-01T11:00:00Z", **address))],
+    }
+    for topic, messages in logs.items():
+        rows = [(0, k, dt.datetime.fromisoformat(f"{day}T13:00:00+00:00"), None, payload)
+                for k, (day, payload) in enumerate(messages)]
+        spark.createDataFrame(
+            rows, "kafka_partition int, kafka_offset bigint, arrived_at timestamp, msg_key string, payload string"
+        ).write.parquet(str(tmp_path / f"{topic}_log.parquet"))
+    waiting = jobs.state_buffered_patches(spark, str(tmp_path)).collect()
+    assert sorted(row["kafka_offset"] for row in waiting) == [1, 2]
