@@ -5,7 +5,8 @@ distinct value is an entity to protect. A term near it may reveal it even when t
 value itself is masked: the information the term carries about the entity, their
 pointwise mutual information over the whole corpus, is compared with the information
 the entity holds. Terms that disclose more than a threshold share are marked too, in
-every document, and can be masked with the rest.
+every document, and can be masked with the rest. Entities seen once count like all
+others; the estimate is smoothed, and a passage copied to many documents counts once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneyweave.llm.common import saved, text_hash, texts
@@ -29,7 +31,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
 CONTEXT_CHARS, CONTEXT_TERMS = 120, 8  # on each side of a protected value
-BITMAP_BITS = 22
+PASSAGE_TERMS = 4  # on each side of a term: where these are equal, the passage is a copy
+TABLE_BITS = 22
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -79,10 +82,24 @@ def hashed(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode(), 42)
 
 
+def first_places(words: list[str]) -> dict[str, int]:
+    """Where each term first stands in a text's terms."""
+    return dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
+
+
+def passage(words: list[str], at: int) -> int:
+    """Identifies the passage around a term, whichever document it is in."""
+    return hashed(" ".join(words[max(0, at - PASSAGE_TERMS) : at + PASSAGE_TERMS + 1])) >> 1
+
+
 def find_protected(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``base`` (spans) and ``mentions`` (entity, context and nearby terms) of every document."""
+    """``doc_id``, ``text_hash``, ``base`` (spans) and ``mentions`` of every document.
+
+    A mention has its entity, its context and the terms nearby, each with the passage it first stands in.
+    """
     kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    mention = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("terms", pa.list_(pa.string()))])
+    near_term = pa.struct([("term", pa.string()), ("passage", pa.int64())])
+    mention = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("terms", pa.list_(near_term))])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,10 +107,16 @@ def find_protected(docs: DataFrame) -> DataFrame:
             for text in batch["text"].to_pylist():
                 found = protected_spans(text)
                 near = [surroundings(text, s, e) for _, s, e in found]
+                words = TERM.findall(text.lower()) if found else []
+                first = first_places(words)
                 spans.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
                 mentions.append(
                     [
-                        {"entity": hashed(k + text[s:e].lower()) >> 1, "context": hashed(" ".join(terms)) >> 1, "terms": terms}
+                        {
+                            "entity": hashed(k + text[s:e].lower()) >> 1,
+                            "context": hashed(" ".join(terms)) >> 1,
+                            "terms": [{"term": t, "passage": passage(words, first[t])} for t in set(terms) if t in first],
+                        }
                         for (k, s, e), terms in zip(found, near)
                     ]
                 )
@@ -105,86 +128,120 @@ def find_protected(docs: DataFrame) -> DataFrame:
     source = texts(docs).withColumn("text_hash", text_hash(F.col("text")))
     return source.mapInArrow(
         search,
-        f"doc_id long, text_hash long, base array<{SPAN}>, mentions array<struct<entity:long,context:long,terms:array<string>>>",
+        f"doc_id long, text_hash long, base array<{SPAN}>, mentions array<struct<entity:long,context:long,terms:array<struct<term:string,passage:long>>>>",
     )
 
 
-def term_occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``term``, ``start``, ``end`` of every occurrence of the terms (column ``term``).
+def limits_by_hash(terms: DataFrame) -> Broadcast[bytes]:
+    """One more than the passages each term may stand in (``most``), by the term's hash; 0 where there is no term.
+
+    The table's size is fixed however many terms there are. Terms that share a place get
+    the higher limit, and a few other words pass by chance; exact joins sort these out.
+    """
+    slot = F.xxhash64("term").bitwiseAND(F.lit((1 << TABLE_BITS) - 1)).cast("int").alias("slot")
+    limit = F.least(F.lit(64), F.floor("most")).cast("int") + 1
+    rows = terms.select(slot, limit.alias("limit")).groupBy("slot").agg(F.max("limit").alias("limit")).toArrow()
+    table = np.zeros(1 << TABLE_BITS, np.uint8)
+    table[rows["slot"].to_numpy()] = rows["limit"].to_numpy()
+    return terms.sparkSession.sparkContext.broadcast(table.tobytes())
 
-    Tasks get a bitmap of the terms' hashes, whose size is fixed however many terms there
-    are; the few words it lets through by chance are dropped by an exact join.
+
+def rare_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """The terms less those that stand in more than ``most`` passages, as far as 64 bits show.
+
+    Each passage sets one of a term's bits, so a term has at least as many passages as bits.
+    A task stops looking at a term once its bits exceed the limit.
     """
-    h = F.xxhash64("term").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
-    slots = terms.select(F.shiftright(h, 6).alias("slot"), F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")).alias("bit"))
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    for row in slots.groupBy("slot").agg(F.bit_or("bit").alias("bits")).collect():
-        bitmap[row["slot"]] = row["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bitmap.view(np.uint8), bitorder="little").tobytes())
+    shared = limits_by_hash(terms)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, mask, passed = shared.value, (1 << BITMAP_BITS) - 1, {}
+        table, mask, done, bits = shared.value, (1 << TABLE_BITS) - 1, set(), {}
+
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(bits.keys(), pa.string()), pa.array(np.array([*bits.values()], np.uint64).view(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, names=["term", "bits"])
+
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                words = TERM.findall(text.lower())
+                open_words = set(words) - done
+                first = first_places(words) if open_words else {}
+                for word in open_words:
+                    limit = table[hashed(word) & mask]
+                    if limit:
+                        bits[word] = bits.get(word, 0) | 1 << (passage(words, first[word]) & 63)
+                    if not limit or bits[word].bit_count() >= limit:
+                        done.add(word)
+            if len(bits) + len(done) > 500_000:
+                yield counted()
+                bits.clear()
+                done.clear()
+        yield counted()
+
+    found = texts(docs).select("text").mapInArrow(search, "term string, bits long").groupBy("term").agg(F.bit_or("bits").alias("bits"))
+    return terms.join(found, "term").where(F.bit_count("bits") <= F.col("most")).select("term", "most")
+
+
+def term_occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``term``, ``start``, ``end``, ``passage`` of every occurrence of the terms."""
+    shared = limits_by_hash(terms)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, mask, others = shared.value, (1 << TABLE_BITS) - 1, set()
         for batch in batches:
             found = []
             for doc_id, hashes, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_hash", "text"))):
-                lowered = text.lower()
-                words = set(TERM.findall(lowered))
-                for word in words:
-                    if word in passed:
-                        continue
-                    passed[word] = bits[hashed(word) & mask]
-                wanted = {word for word in words if passed[word]}
+                words = TERM.findall(text.lower())
+                unknown = set(words) - others
+                wanted = {word for word in unknown if table[hashed(word) & mask]}
+                others |= unknown - wanted
                 if wanted:
-                    places = TERM.finditer(text)
-                    found += [(doc_id, hashes, m[0].lower(), *m.span()) for m in places if m[0].lower() in wanted]
-                if len(passed) > 500_000:
-                    passed.clear()
-            columns = zip(*found) if found else ((), (), (), (), ())
-            kinds = (pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32())
+                    first = first_places(words)
+                    around = {word: passage(words, first[word]) for word in wanted}
+                    places = ((m[0].lower(), *m.span()) for m in TERM.finditer(text))
+                    found += [(doc_id, hashes, word, s, e, around[word]) for word, s, e in places if word in wanted]
+                if len(others) > 500_000:
+                    others.clear()
+            columns = zip(*found) if found else ((), (), (), (), (), ())
+            kinds = (pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "text_hash", "term", "start", "end"]
+                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "text_hash", "term", "start", "end", "passage"]
             )
 
     source = texts(docs).withColumn("text_hash", text_hash(F.col("text")))
-    all_found = source.mapInArrow(search, "doc_id long, text_hash long, term string, start int, end int")
-    return all_found.join(terms.select("term").distinct(), "term")
+    all_found = source.mapInArrow(search, "doc_id long, text_hash long, term string, start int, end int, passage long")
+    return all_found.join(terms.select("term"), "term")
 
 
-def revealing_terms(mentions: DataFrame, docs: DataFrame, threshold: float, min_contexts: int) -> tuple[DataFrame, DataFrame] | None:
-    """Terms that disclose a protected entity, and all occurrences of the terms considered; None if there are none.
+def revealing_terms(mentions: DataFrame, docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame] | None:
+    """Terms that disclose a protected entity, and occurrences of the terms considered; None if there are none.
 
-    Only terms that stand near the same entity in ``min_contexts`` different contexts are
-    considered, so copies of one passage are no evidence.
+    Terms and entities are counted by the different passages they stand in, so copies of
+    one passage are no further evidence. How likely a term's passage is to hold the entity
+    is estimated as if half a passage more did and half a passage more did not: a single
+    passage is weaker evidence than many.
     """
     each = mentions.select("text_hash", F.explode("mentions").alias("m")).select("text_hash", "m.*")
-    holders = each.groupBy("entity").agg(F.count_distinct("text_hash").alias("n_entity"), F.count_distinct("context").alias("contexts"))
-    often = saved(holders.where(F.col("contexts") >= min_contexts).drop("contexts"), "protected-entities")
-    together = (
-        each.join(often, "entity")
-        .select("entity", "n_entity", "text_hash", "context", F.explode("terms").alias("term"))
-        .groupBy("entity", "n_entity", "term")
-        .agg(F.count_distinct("text_hash").alias("n_both"), F.count_distinct("context").alias("contexts"))
-    )
     n_docs = float(mentions.select("text_hash").distinct().count())
-
-    def discloses(n_term: Column) -> Column:
-        shared = F.log(F.lit(n_docs) * F.col("n_both") / (n_term * F.col("n_entity")))
-        held = F.log(F.lit(n_docs) / F.col("n_entity"))
-        return (held > 0) & (shared >= threshold * held)
-
-    # A term near many entities is in at least so many documents; most common words are ruled out by that alone.
-    least = each.select("text_hash", F.explode("terms").alias("term")).groupBy("term").agg(F.count_distinct("text_hash").alias("n_least"))
-    candidates = together.where(F.col("contexts") >= min_contexts).join(least, "term").where(discloses(F.col("n_least")))
-    pairs = saved(candidates, "entity-terms")
-    if pairs.isEmpty():
+    held_by = F.least(F.count_distinct("text_hash"), F.count_distinct("context"))
+    entities = each.groupBy("entity").agg((held_by / F.lit(n_docs)).alias("chance"))
+    near = each.select("entity", F.inline("terms"))
+    together = near.groupBy("entity", "term").agg(F.count_distinct("passage").alias("n_both"))
+    # log(likely / chance) >= threshold * log(1 / chance), solved for the number of the term's passages.
+    most = (F.col("n_both") + 0.5) / F.pow("chance", F.lit(1 - threshold)) - 1
+    limits = together.join(entities, "entity").where("chance < 1").groupBy("term").agg(F.max(most).alias("most"))
+    # Most common words are ruled out by their passages near entities alone.
+    least = near.groupBy("term").agg(F.count_distinct("passage").alias("n_least"))
+    considered = saved(limits.join(least, "term").where("n_least <= most").select("term", "most"), "entity-terms")
+    candidates = saved(rare_terms(docs, considered), "rare-terms")
+    if candidates.isEmpty():
         return None
-    occurrences = saved(term_occurrences(docs, pairs.select("term").distinct()), "term-occurrences")
-    counts = occurrences.groupBy("term").agg(F.count_distinct("text_hash").alias("n_term"))
-    revealed = pairs.join(counts, "term").where(discloses(F.col("n_term")))
-    return revealed.select("term").distinct(), occurrences
+    occurrences = saved(term_occurrences(docs, candidates), "term-occurrences")
+    counts = occurrences.groupBy("term").agg(F.count_distinct("passage").alias("n_term"))
+    return candidates.join(counts, "term").where("n_term <= most").select("term"), occurrences
 
 
-def private_spans(docs: DataFrame, threshold: float = 0.9, min_contexts: int = 3) -> DataFrame:
+def private_spans(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     """The personal data of every whole text.
 
     One row per input row: ``doc_id``, ``text_hash``, ``base`` (the fixed patterns' spans, by
@@ -193,7 +250,7 @@ def private_spans(docs: DataFrame, threshold: float = 0.9, min_contexts: int = 3
     table gives an empty result; other columns are not read.
     """
     found = saved(find_protected(docs), "protected-spans")
-    revealed = revealing_terms(found, docs, threshold, min_contexts)
+    revealed = revealing_terms(found, docs, threshold)
     none = F.array().cast(f"array<{SPAN}>")
     if revealed is None:
         return found.select("doc_id", "text_hash", "base", none.alias("terms"))

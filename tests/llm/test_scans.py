@@ -43,6 +43,18 @@ def test_terms_that_give_an_entity_away_are_marked(documents):
     assert private_spans(docs.where("false")).count() == 0
 
 
+def test_terms_beside_a_value_seen_once_or_in_copies_are_marked(documents):
+    copied = f"{prose(3, 12)} ask quillfeather at ann@example.com {prose(4, 12)}"
+    rows = [(i, f"{prose(200 + i, 20)} {copied} {prose(300 + i, 20)}") for i in range(8)]
+    rows += [(10, f"{prose(5, 30)} ask thistlewood at bob@example.com or later {prose(6, 30)}")]
+    rows += [(20 + i, f"{prose(400 + i, 20)} ask at noon or later {prose(500 + i, 20)}") for i in range(60)]
+    texts = dict(rows)
+    found = private_spans(documents(*rows), threshold=0.9).collect()
+    marked = {(r["doc_id"], texts[r["doc_id"]][s["start"] : s["end"]]) for r in found for s in r["terms"]}
+    assert {(10, "thistlewood"), *((i, "quillfeather") for i in range(8))} <= marked
+    assert not {word for _, word in marked} & {"ask", "later"}
+
+
 def test_licenses(documents):
     rows = {
         1: "Licensed under the Apache License, Version 2.0.",
