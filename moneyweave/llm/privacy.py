@@ -29,6 +29,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+LETTER = re.compile(r"[^\W\d_]")
 TERM = re.compile(r"[^\W\d_]{3,}")
 CONTEXT_CHARS, CONTEXT_TERMS = 120, 8  # on each side of a protected value
 PASSAGE_TERMS = 4  # on each side of a term: where these are equal, the passage is a copy
@@ -71,10 +72,16 @@ def protected_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def surroundings(text: str, start: int, end: int) -> list[str]:
-    """The terms next to a span. A term cut off at the edge of the context is left out."""
-    before = TERM.findall(text[max(0, start - CONTEXT_CHARS) : start].lower())
-    after = TERM.findall(text[end : end + CONTEXT_CHARS].lower())
-    return before[1:][-CONTEXT_TERMS:] + after[:-1][:CONTEXT_TERMS]
+    """The terms next to a span. A term that the edge of the context splits is left out."""
+    first, last = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
+    if first and LETTER.match(text, first - 1):
+        while first < start and LETTER.match(text, first):
+            first += 1
+    if LETTER.match(text, last):
+        while last > end and LETTER.match(text, last - 1):
+            last -= 1
+    before, after = TERM.findall(text[first:start].lower()), TERM.findall(text[end:last].lower())
+    return before[-CONTEXT_TERMS:] + after[:CONTEXT_TERMS]
 
 
 def hashed(value: str) -> int:

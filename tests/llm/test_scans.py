@@ -1,7 +1,7 @@
 import re
 
 from moneyweave.llm.licenses import PHRASES, license_scan, rules
-from moneyweave.llm.privacy import emails, luhn, private_spans, protected_spans, sanitized
+from moneyweave.llm.privacy import emails, luhn, private_spans, protected_spans, sanitized, surroundings
 from tests.llm.conftest import prose
 
 # All addresses, numbers and names below are made up for the test.
@@ -25,6 +25,18 @@ def test_fixed_patterns_match_plain_regular_expressions():
     assert list(emails("x" * 200_000 + " @ " + "y" * 200_000)) == []
 
 
+def test_only_terms_split_by_the_edge_of_the_context_are_left_out():
+    def near(text):
+        return surroundings(text, text.index("jane@x.org"), text.index("jane@x.org") + 10)
+
+    assert near("Jane jane@x.org") == near("jane@x.org Jane") == ["jane"]
+    assert near("Jane Roe jane@x.org, Rome") == ["jane", "roe", "rome"]
+    dots = "." * 113
+    assert near(f"split {dots} jane@x.org {dots} split") == ["split", "split"]
+    assert near(f"xsplit {dots} jane@x.org {dots} splitx") == []
+    assert near(f"ab whole {dots} jane@x.org") == ["whole"]
+
+
 def test_terms_that_give_an_entity_away_are_marked(documents):
     rows = [(i, f"{prose(i, 30)} write to zanzibar office at kim@example.com about {prose(50 + i, 30)}") for i in range(6)]
     rows += [(10 + i, f"{prose(90 + i, 40)} write to office about {prose(70 + i, 5)}") for i in range(40)]
