@@ -11,6 +11,7 @@ Beside the rules, three fixed phrases are looked up word by word in every docume
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ PHRASES = {
 
 # Label, keyword of the full name, full name, tag and address of each licence. All are matched in lower case.
 LICENSES = [
-    ("mit", "mit", r"\bmit license\b|\bmit licence\b", r"mit", r"opensource\.org/licenses?/mit"),
+    ("mit", "mit licen", r"\bmit license\b|\bmit licence\b", r"mit", r"opensource\.org/licenses?/mit"),
     ("apache-2", "apache", r"\bapache (?:software )?licen[sc]e,? ?(?:version |v)?2(?:\.0)?\b", r"apache-2\.0", r"apache\.org/licenses/license-2\.0"),
     ("apache-1.1", "apache", r"\bapache (?:software )?licen[sc]e,? ?(?:version |v)?1\.1\b", r"apache-1\.1", r"apache\.org/licenses/license-1\.1"),
     ("bsd-2", "bsd", r"\b(?:simplified bsd|bsd 2.clause|freebsd) licen[sc]e\b", r"bsd-2-clause", r"opensource\.org/licenses?/bsd-2-clause"),
@@ -47,7 +48,7 @@ LICENSES = [
     ("cddl-1", "distribution", r"\bcommon development and distribution licen[sc]e\b", r"cddl-1\.[01]", r"opensource\.org/licenses?/cddl"),
     ("cpl-1", "common public", r"\bcommon public licen[sc]e\b", r"cpl-1\.0", r"opensource\.org/licenses?/cpl"),
     ("artistic-2", "artistic", r"\bartistic licen[sc]e,? (?:version |v)?2\b", r"artistic-2\.0", r"opensource\.org/licenses?/artistic-2\.0"),
-    ("isc", "isc", r"\bisc licen[sc]e\b", r"isc", r"opensource\.org/licenses?/isc"),
+    ("isc", "isc licen", r"\bisc licen[sc]e\b", r"isc", r"opensource\.org/licenses?/isc"),
     ("zlib", "zlib", r"\bzlib(?:/libpng)? licen[sc]e\b", r"zlib", r"opensource\.org/licenses?/zlib"),
     ("boost", "boost", r"\bboost software licen[sc]e\b", r"bsl-1\.0", r"boost\.org/license_1_0"),
     ("unlicense", "unlicense", r"\bthe unlicense\b", r"unlicense", r"unlicense\.org"),
@@ -75,10 +76,9 @@ LICENSES = [
 ]
 
 # Forms of a rule in order of priority: keyword, pattern around the licence's own part, confidence.
-GRANT = r"\b(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?"
+GRANTED = ("licensed under ", "released under ", "distributed under ", "available under ", "published under ")
+GRANT = rf"\b(?:{'|'.join(GRANTED)})(?:the )?(?:terms of (?:the )?)?"
 TAG = r"spdx-license-identifier: ?"
-# A text without any of these has no licence by any rule.
-SIGNS = ("licen", "public domain", "rights reserved", "creativecommons", "creative commons", "attribution", "cc0", "cc-by", "cc by", "wtfpl", "bsd", "spdx", ".org/", "php.net", "wtfpl.net")
 
 
 def rules() -> list[tuple[int, str, str, str, float]]:
@@ -87,16 +87,28 @@ def rules() -> list[tuple[int, str, str, str, float]]:
     for label, keyword, name, tag, address in LICENSES:
         found += [
             (0, label, "spdx", rf"{TAG}{tag}(?![\w.-]*\w)", 1.0),
-            (1, label, "under", rf"{GRANT}(?:{name})", 0.95),
-            (1, label, "under", rf"{GRANT}{tag}(?![\w-])", 0.9),
+            (1, label, keyword, rf"{GRANT}(?:{name})", 0.95),
+            (1, label, literal_start(tag), rf"{GRANT}{tag}(?![\w-])", 0.9),
             (2, label, address.replace("\\", "").split("/")[0], address, 0.9),
             (3, label, keyword, name, 0.8),
         ]
         if tag.startswith("cc"):
-            found.append((3, label, "cc", rf"\b{tag}(?![\w-])", 0.8))
+            forms = sorted({tag.replace("cc[- ]", "cc-"), tag.replace("cc[- ]", "cc ")})
+            found += [(3, label, literal_start(form), rf"\b{form}(?![\w-])", 0.8) for form in forms]
     return found
 
 
+def literal_start(pattern: str) -> str:
+    """The plain text that every match of the pattern starts with."""
+    return re.split(r"[(\[?]", pattern.replace("\\", ""))[0]
+
+
+def signs() -> list[str]:
+    """Every match of a rule contains one of these: the words of a grant, or else the rule's keyword."""
+    found = {*GRANTED, *(keyword for _, _, keyword, pattern, _ in rules() if not pattern.startswith(GRANT))}
+    return sorted(sign for sign in found if not any(other in sign for other in found - {sign}))
+
+
 def word_list(lowered: Column) -> Column:
     """Runs of digits, letters a to z and characters outside ASCII."""
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
@@ -187,7 +199,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
         ).otherwise(nothing)
         for label, phrase in PHRASES.items()
     ]
-    signed = reduce(Column.__or__, [F.contains("lowered", F.lit(sign)) for sign in SIGNS])
+    signed = reduce(Column.__or__, [F.contains("lowered", F.lit(sign)) for sign in signs()])
     none_found = F.array().cast("array<struct<start:int,end:int,priority:int,label:string,confidence:double>>")
     searched = rows.select(
         "doc_id",

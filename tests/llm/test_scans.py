@@ -1,6 +1,6 @@
 import re
 
-from moneyweave.llm.licenses import PHRASES, license_scan, rules
+from moneyweave.llm.licenses import GRANT, PHRASES, license_scan, rules, signs
 from moneyweave.llm.privacy import emails, luhn, private_spans, protected_spans, sanitized, surroundings
 from tests.llm.conftest import prose
 
@@ -103,3 +103,20 @@ def test_rules_are_valid_and_their_keywords_occur_in_matches():
     for _, label, keyword, pattern, confidence in rules():
         re.compile(pattern)
         assert keyword == keyword.lower() and 0 < confidence <= 1 and label
+
+
+def test_no_text_that_a_rule_matches_is_skipped(documents):
+    rows = {
+        "released under MIT": "mit",
+        "Available under Apache-2.0": "apache-2",
+        "distributed under the terms of the GPL-3.0-or-later": "gpl-3",
+        "published under the PSF-2.0": "python",
+        "https://joinup.ec.europa.eu/collection/eupl": "eupl",
+        "see oss.oracle.com/licenses/upl": "upl",
+        "CC BY-NC-SA": "cc-by-nc-sa",
+    }
+    found = {r["doc_id"]: r for r in license_scan(documents(*enumerate(rows))).collect()}
+    for i, label in enumerate(rows.values()):
+        assert label in found[i]["labels"] and found[i]["score"] > 0
+    for _, _, keyword, pattern, _ in rules():
+        assert pattern.startswith(GRANT) or any(sign in keyword for sign in signs())
