@@ -1,8 +1,10 @@
 """Finding licences named in documents, with DataFrame functions only.
 
 Every licence has signature rules: regular expressions for its full name, its tag in a
-source header, a grant that names it and the address of its text. A document is
-searched only for rules whose keyword it contains. Where findings overlap, the rules'
+source header, a grant that names it and the address of its text; many also for the
+characteristic sentences of their text or standard notice. Line breaks, runs of spaces
+and comment marks count as one space. A document is searched only for rules whose
+keyword it contains. Where findings overlap, the rules'
 order decides: a finding inside one of a rule of higher priority (or inside a
 longer one of the same priority) is dropped.
 
@@ -76,6 +78,36 @@ LICENSES = [
 ]
 
 # Forms of a rule in order of priority: keyword, pattern around the licence's own part, confidence.
+BSD = r"redistribution and use in source and binary forms"
+GNU_NOTICE = r"licen[sc]e as published by the free software foundation[,;:]? (?:either )?version "
+# Label, keyword and pattern of sentences that stand only in a licence's text or standard notice.
+WORDING = [
+    ("mit", "permission is hereby granted, free", r"permission is hereby granted, free of charge(?!,? to any person or organi[sz]ation)"),
+    ("boost", "permission is hereby granted, free", r"permission is hereby granted, free of charge,? to any person or organi[sz]ation"),
+    ("apache-1.1", BSD, rf"{BSD}(?=.{{0,2000}}?end-user documentation included with the redistribution)"),
+    ("bsd-4", BSD, rf"{BSD}(?!.{{0,2000}}?end-user documentation included)(?=.{{0,2000}}?all advertising materials mentioning)"),
+    ("bsd-3", BSD, rf"{BSD}(?!.{{0,2000}}?(?:end-user documentation included|all advertising materials))(?=.{{0,2000}}?neither the names? of)"),
+    ("bsd-2", BSD, rf"{BSD}(?!.{{0,2000}}?(?:end-user documentation included|all advertising materials|neither the names? of))"),
+    ("gpl-2", "general public", rf"gnu general public {GNU_NOTICE}2"),
+    ("gpl-3", "general public", rf"gnu general public {GNU_NOTICE}3"),
+    ("lgpl-2.1", "general public", rf"gnu lesser general public {GNU_NOTICE}2\.1"),
+    ("lgpl-3", "general public", rf"gnu lesser general public {GNU_NOTICE}3"),
+    ("gpl-2", "general public", r"version 2 of the gnu general public licen[sc]e"),
+    ("gpl-3", "general public", r"version 3 of the gnu general public licen[sc]e"),
+    ("apache-2", "each contributor hereby grants", r"terms and conditions of this license, each contributor hereby grants to you a perpetual, worldwide, non-exclusive, no-charge"),
+    ("mpl-2", "mozilla", r"subject to the terms of the mozilla public licen[sc]e, v\. ?2\.0"),
+    ("isc", "with or without fee is hereby granted", r"for any purpose with or without fee is hereby granted, provided that"),
+    ("0bsd", "with or without fee is hereby granted", r"for any purpose with or without fee is hereby granted(?!, provided)"),
+    ("postgresql", "without a written agreement is hereby", r"without fee, and without a written agreement is hereby granted"),
+    ("zlib", "as-is", r"this software is provided \W{1,2}as-is\W{1,2} ?without any express or implied warranty"),
+    ("unlicense", "unencumbered software", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck you want to", r"do what the fuck you want to"),
+    ("php", "php", r"version 3\.0[01]? of the php licen[sc]e"),
+    ("upl", "associated documentation and/or data", r"to any person obtaining a copy of this software, associated documentation and/or data"),
+]
+# After line breaks and tabs have become spaces: more spaces and the marks that begin or end comment lines.
+GAP = r" [ *#;%>|/!-]+"
+
 GRANTED = ("licensed under ", "released under ", "distributed under ", "available under ", "published under ")
 GRANT = rf"\b(?:{'|'.join(GRANTED)})(?:the )?(?:terms of (?:the )?)?"
 TAG = r"spdx-license-identifier: ?"
@@ -95,7 +127,7 @@ def rules() -> list[tuple[int, str, str, str, float]]:
         if tag.startswith("cc"):
             forms = sorted({tag.replace("cc[- ]", "cc-"), tag.replace("cc[- ]", "cc ")})
             found += [(3, label, literal_start(form), rf"\b{form}(?![\w-])", 0.8) for form in forms]
-    return found
+    return found + [(1, label, keyword, pattern, 0.95) for label, keyword, pattern in WORDING]
 
 
 def literal_start(pattern: str) -> str:
@@ -130,7 +162,10 @@ def labelled_starts(words: Column, label: str, phrase: str) -> Column:
 
 
 def findings(lowered: Column) -> Column:
-    """All matches of the rules whose keyword the text contains: ``start``, ``end``, ``priority``, ``label``, ``confidence``."""
+    """All matches of the rules whose keyword the text contains: ``start``, ``end``, ``priority``, ``label``, ``confidence``.
+
+    Places are those in the text as folded by ``folded``.
+    """
     table = F.array(
         *[
             F.struct(*[F.lit(v).alias(n) for n, v in zip(("priority", "label", "keyword", "pattern", "confidence"), rule)])
@@ -162,6 +197,37 @@ def total(lengths: Column) -> Column:
     return F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
 
 
+def spaced(lowered: Column) -> Column:
+    """Each line break or tab as a space; every character keeps its place."""
+    return F.translate(lowered, "\t\n\r\f\v\u00a0", " " * 6)
+
+
+def folded(spaced_text: Column) -> Column:
+    """Each run of spaces and comment marks as one space."""
+    return F.regexp_replace(spaced_text, GAP, " ")
+
+
+def unfolded(found: Column, spaced_text: Column) -> Column:
+    """The findings with their places in the text before it was folded."""
+    sizes = F.transform(F.regexp_extract_all(spaced_text, F.lit(GAP), F.lit(0)), F.length)
+    gaps = F.arrays_zip(F.transform(F.split(spaced_text, GAP, -1), F.length).alias("before"), sizes.alias("size"))
+
+    def original(place: Column) -> Column:
+        """The place of a character, moved by what the gaps before it lost."""
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("lost"))
+
+        def passed(done: Column, gap: Column) -> Column:
+            at = done["at"] + gap["before"]
+            lost = F.when(at < place, F.coalesce(gap["size"], F.lit(1)) - 1).otherwise(0)
+            return F.struct((at + 1).alias("at"), (done["lost"] + lost).alias("lost"))
+
+        return place + F.aggregate(gaps, start, passed, lambda done: done["lost"])
+
+    return F.transform(
+        found, lambda x: x.withField("start", original(x["start"])).withField("end", original(x["end"] - 1) + 1)
+    )
+
+
 def not_contained(found: Column) -> Column:
     """The findings that lie in no finding of higher priority, nor in a longer one of the same."""
 
@@ -190,7 +256,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
         text_hash(docs["text"]).alias("text_hash"),
         ascii_lower(F.coalesce(docs["text"], F.lit(""))).alias("lowered"),
     )
-    rows = lowered.select("*", word_list(F.col("lowered")).alias("words"))
+    rows = lowered.select("*", word_list(F.col("lowered")).alias("words"), spaced(F.col("lowered")).alias("spaced"))
+    rows = rows.select("*", folded(F.col("spaced")).alias("folded"))
     nothing = F.array().cast("array<struct<label:string,start:int>>")
     places = [
         F.when(
@@ -199,16 +266,19 @@ def license_scan(docs: DataFrame) -> DataFrame:
         ).otherwise(nothing)
         for label, phrase in PHRASES.items()
     ]
-    signed = reduce(Column.__or__, [F.contains("lowered", F.lit(sign)) for sign in signs()])
+    signed = reduce(Column.__or__, [F.contains("folded", F.lit(sign)) for sign in signs()])
     none_found = F.array().cast("array<struct<start:int,end:int,priority:int,label:string,confidence:double>>")
     searched = rows.select(
         "doc_id",
         "text_hash",
         F.size("words").cast("long").alias("n_words"),
         F.concat(*places).alias("places"),
-        F.when(signed, findings(F.col("lowered"))).otherwise(none_found).alias("all_found"),
+        F.when(signed, findings(F.col("folded"))).otherwise(none_found).alias("all_found"),
+        "spaced",
     )
-    kept = searched.select("doc_id", "text_hash", "n_words", "places", not_contained(F.col("all_found")).alias("found"))
+    kept = searched.select("doc_id", "text_hash", "n_words", "places", not_contained(F.col("all_found")).alias("found"), "spaced")
+    placed = F.when(F.size("found") > 0, unfolded(F.col("found"), F.col("spaced"))).otherwise(F.col("found"))
+    kept = kept.select("doc_id", "text_hash", "n_words", "places", placed.alias("found"))
     sure = F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("found.confidence"), F.lit(0.0)))
     return kept.select(
         "*", F.array_sort(F.array_union("places.label", "found.label")).alias("labels"), sure.alias("score")

@@ -120,3 +120,19 @@ def test_no_text_that_a_rule_matches_is_skipped(documents):
         assert label in found[i]["labels"] and found[i]["score"] > 0
     for _, _, keyword, pattern, _ in rules():
         assert pattern.startswith(GRANT) or any(sign in keyword for sign in signs())
+
+
+def test_licenses_are_known_by_their_own_wording_across_lines_and_comments(documents):
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted."
+    rows = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
+        "/*\n * Permission is hereby\n * granted, free of charge, to any person or organization": ["boost"],
+        bsd: ["bsd-2"],
+        f"{bsd}\n * Neither the name of the holder": ["bsd-3"],
+        "# the GNU General Public License as published by\n#   the Free Software Foundation, either version 3": ["gpl-3"],
+        "é  \n\n  the Apache\n//   License,\tVersion 2.0 or": ["apache-2"],
+    }
+    found = {r["doc_id"]: r for r in license_scan(documents(*enumerate(rows))).collect()}
+    assert [found[i]["labels"] for i in range(len(rows))] == list(rows.values())
+    place = found[5]["found"][0]
+    assert list(rows)[5][place["start"] : place["end"]] == "Apache\n//   License,\tVersion 2.0"
