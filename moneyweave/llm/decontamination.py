@@ -7,10 +7,10 @@ Documents are compared with benchmark items in windows as long as the item:
    share, it holds at least one. Each item takes the shingles with the longest
    words as such anchors; a bitmap of the anchor words, of fixed size, shows where
    in a document to look. An anchor's place in its item says where the window starts.
-2. Each such window gets a SimHash fingerprint over its words. The items'
-   fingerprints are indexed in four 16-bit blocks under every value up to
-   ``radius // 4`` bits away. Of two fingerprints within the radius, at least one
-   block is that close, so the lookup misses none of them.
+2. Each such window gets a SimHash fingerprint over its words, which is compared
+   with those of all items of its length. The radius is wide, as an item cut off at
+   the end and followed by other text can be far from the whole one; at such a radius
+   an index by parts of the fingerprint would leave out hardly any item.
 3. The items found are verified exactly: the weight of the item's shingles that
    the window holds, as a share of the weight of all its shingles. A shingle weighs
    more the fewer items share it.
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from moneyweave.llm.common import saved, text_hash, without_rows
 
-BLOCKS, BLOCK_BITS = 4, 16
 BITMAP_WORDS = 1 << 16  # 64-bit words: half a megabyte
 ITEMS_AT_ONCE = 20_000  # a few hundred words each: at most some hundred MB to broadcast
 
@@ -60,16 +59,6 @@ def simhash(words: Column) -> Column:
     )
 
 
-def block_values(fingerprint: Column) -> list[Column]:
-    return [
-        F.struct(
-            F.lit(i).alias("block"),
-            F.shiftrightunsigned(fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("value"),
-        )
-        for i in range(BLOCKS)
-    ]
-
-
 def total_weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0.0), lambda total, s: total + s["weight"])
 
@@ -170,20 +159,9 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, radius: int,
     windows = found.groupBy("doc_id", "text_hash", "n_words", "start").agg(F.first("window").alias("window"))
     windows = windows.select("*", simhash(F.col("window")).alias("print"))
 
-    near = F.filter(F.sequence(F.lit(0), F.lit((1 << BLOCK_BITS) - 1)), lambda m: F.bit_count(m) <= radius // BLOCKS)
-    index = (
-        items.select("item_id", "n_words", "item_print", F.explode(F.array(*block_values(F.col("item_print")))).alias("b"))
-        .select("item_id", "n_words", "item_print", "b.block", "b.value", F.explode(near).alias("flips"))
-        .select("item_id", "n_words", "item_print", "block", F.col("value").bitwiseXOR(F.col("flips")).alias("value"))
-    )
-    candidates = (
-        windows.select("*", F.explode(F.array(*block_values(F.col("print")))).alias("b"))
-        .select("doc_id", "text_hash", "n_words", "start", "window", "print", "b.block", "b.value")
-        .join(index, ["n_words", "block", "value"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-        .groupBy("doc_id", "text_hash", "start", "item_id")
-        .agg(F.first("window").alias("window"))
-    )
+    prints = items.select("item_id", F.col("n_words").alias("item_words"), "item_print")
+    close = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius
+    candidates = windows.join(F.broadcast(prints), (F.col("n_words") == F.col("item_words")) & close)
     shingles = candidates.select(
         "doc_id", "text_hash", "start", "item_id", shingle_hashes(F.col("window"), shingle_words).alias("held")
     )
@@ -201,7 +179,7 @@ def benchmark_matches(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    radius: int = 15,
+    radius: int = 28,
     items_at_once: int = ITEMS_AT_ONCE,
 ) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id``, ``text_hash``, ``item_id``, ``first_word``, ``similarity``.

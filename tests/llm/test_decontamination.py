@@ -43,6 +43,13 @@ def test_planted_items_are_found_and_clean_documents_left(spark, documents):
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {4, 5, 6, 7}
 
 
+def test_items_cut_off_at_the_end_are_found(spark, documents):
+    items = [(i, prose(1000 + i, 24)) for i in range(300)]
+    rows = [(i, " ".join(text.split()[:21]) + " " + prose(5000 + i, 30)) for i, text in items]
+    found = benchmark_matches(documents(*rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = documents((1, ITEMS[0][1]))
