@@ -58,5 +58,15 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(gone, same, "left_anti")
 
 
+def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The documents with one row left of each of those listed (``doc_id``, ``text_hash``)."""
+    again = saved(repeated.distinct(), "repeated-rows")
+    if again.isEmpty():
+        return docs
+    same = docs["doc_id"].eqNullSafe(again["doc_id"]) & (text_hash(docs["text"]) == again["text_hash"])
+    thinned = docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_rows(docs, again).unionByName(thinned)
+
+
 def text_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))

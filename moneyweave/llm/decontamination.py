@@ -64,7 +64,7 @@ def total_weight(shingles: Column) -> Column:
 
 
 def benchmark_index(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The items with their words, weighted shingles and fingerprint. Items shorter than a shingle are left out."""
+    """The items (``item_id``, ``text``, each text once) with their words, weighted shingles and fingerprint. Items shorter than a shingle are left out."""
     items = benchmark.select("item_id", words_of(benchmark["text"]).alias("words")).where(
         F.size("words") >= shingle_words
     )
@@ -187,14 +187,17 @@ def benchmark_matches(
     One row per document and item, at the place of greatest similarity (ties: the
     first). Null and empty texts match nothing; benchmark items of fewer words than
     a shingle cannot be told from chance and match nothing; rows with a null id are
-    reported under a null id, told apart by text hash. A document shorter than an
+    reported under a null id, told apart by text hash. Different items may share an
+    id or have none, and one text may stand under several ids. A document shorter than an
     item is compared as a whole. Either table may be empty. Other columns are not read.
     """
     prepared = docs.select(
         docs["doc_id"].cast("long").alias("doc_id"), text_hash(docs["text"]).alias("text_hash"), words_of(docs["text"]).alias("words")
     )
-    bench = benchmark.select(benchmark["item_id"], benchmark["text"]).where("text is not null").distinct()
-    items = saved(benchmark_index(bench, shingle_words), "benchmark-index")
+    bench = benchmark.where(benchmark["text"].isNotNull()).select(
+        benchmark["item_id"].alias("named"), benchmark["text"], text_hash(benchmark["text"]).alias("item_id")
+    )
+    items = saved(benchmark_index(bench.dropDuplicates(["item_id"]), shingle_words), "benchmark-index")
     portions = max(1, -(-items.count() // items_at_once))
     portion = F.pmod(F.xxhash64("item_id"), F.lit(portions))
     found = [
@@ -205,6 +208,9 @@ def benchmark_matches(
         reduce(DataFrame.union, found)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(best)
+        .join(bench.select("item_id", "named").distinct(), "item_id")
+        .groupBy("doc_id", "text_hash", F.col("named").alias("item_id"))
+        .agg(F.max("best").alias("best"))
         .select("doc_id", "text_hash", "item_id", (-F.col("best.before")).alias("first_word"), "best.similarity")
     )
 

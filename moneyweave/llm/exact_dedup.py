@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneyweave.llm.common import saved, text_hash, texts, without_rows
+from moneyweave.llm.common import saved, text_hash, texts, without_repeats, without_rows
 
 KEY = ["digest", "n_bytes", "check"]
 DIGESTS = "doc_id long, text_hash long, row long, run long, digest binary, n_bytes long, check long"
@@ -126,15 +126,13 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", fan_in: int = 16) -
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
-    """The documents with one row left of each group of equal texts, all columns unchanged."""
+    """The documents with one row left of each group of equal texts, all columns unchanged.
+
+    This holds for rows repeated whole and for rows with a null id too.
+    """
     found = saved(exact_duplicates(docs, keep), "exact-duplicates")
-    lost = found.where("not kept")
+    stays = found.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    lost = found.where("not kept").select("doc_id", "text_hash").distinct()
+    same = lost["doc_id"].eqNullSafe(stays["_id"]) & (lost["text_hash"] == stays["_hash"])
     # Rows repeated whole share id and text with the row that stays: these are thinned, not removed.
-    twice = lost.join(found.where("kept"), ["doc_id", "text_hash"], "left_semi").select("doc_id", "text_hash")
-    left = without_rows(docs, lost.join(twice, ["doc_id", "text_hash"], "left_anti"))
-    again = saved(twice.distinct(), "repeated-rows")
-    if again.isEmpty():
-        return left
-    same = left["doc_id"].eqNullSafe(again["doc_id"]) & (text_hash(left["text"]) == again["text_hash"])
-    thinned = left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return without_rows(left, again).unionByName(thinned)
+    return without_repeats(without_rows(docs, lost.join(stays, same, "left_anti")), lost.join(stays, same, "left_semi"))

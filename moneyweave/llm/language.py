@@ -9,19 +9,19 @@ threshold on them marks texts whose language should rather be left open.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneyweave.llm.common import texts
+from moneyweave.llm.common import limit_batches, texts
 
 BUCKETS_LOG2, DIMENSIONS = 16, 16
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 AT_ONCE = 1 << 20  # bytes whose embeddings are added up at a time
 UNKNOWN = "und"
 # ASCII characters other than letters all read as a space: they say nothing about the language.
@@ -39,6 +39,15 @@ def subwords(data: bytes) -> np.ndarray:
     return runs >> (32 - BUCKETS_LOG2)
 
 
+def profile(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords of a whole text and the share of each."""
+    data, counts = text.lower().encode(), np.zeros(1 << BUCKETS_LOG2, np.int64)
+    for start in range(0, max(1, len(data)), AT_ONCE):
+        counts += np.bincount(subwords(data[start : start + AT_ONCE + 3]), minlength=len(counts))
+    runs = np.flatnonzero(counts)
+    return runs, (counts[runs] / counts.sum()).astype(np.float32)
+
+
 @dataclass
 class LanguageModel:
     """``table`` holds each embedding already multiplied by the softmax weights: one row of logits per bucket."""
@@ -72,18 +81,15 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(rows: list[tuple[str, str]], epochs: int = 5, rate: float = 2.0, target: float = 0.98, seed: int = 7) -> LanguageModel:
-    """Trains on (text, language) rows; one row in five is kept for temperature and threshold."""
-    languages = sorted({lang for _, lang in rows})
+def fit(rows: list[tuple[np.ndarray, np.ndarray, str]], epochs: int = 5, rate: float = 2.0, target: float = 0.98, seed: int = 7) -> LanguageModel:
+    """Trains on (subwords, shares, language) rows; one row in five is kept for temperature and threshold."""
+    languages = sorted({lang for _, _, lang in rows})
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, (1 << BUCKETS_LOG2, DIMENSIONS)).astype(np.float32)
     weights = np.zeros((DIMENSIONS, len(languages)), np.float32)
     weights += random.normal(0, 0.1, weights.shape)
     bias = np.zeros(len(languages), np.float32)
-    data = []
-    for text, lang in rows:
-        runs, counts = np.unique(subwords(text.lower().encode()), return_counts=True)
-        data.append((runs, (counts / counts.sum()).astype(np.float32), languages.index(lang)))
+    data = [(runs, shares, languages.index(lang)) for runs, shares, lang in rows]
     order = random.permutation(len(data))
     kept, learned = order[: len(data) // 5], order[len(data) // 5 :]
     steps, step = epochs * len(learned), 0
@@ -121,27 +127,35 @@ def calibrate(model: LanguageModel, scores: np.ndarray, truth: np.ndarray, targe
     model.threshold = float(sure[order[good[-1]]]) if len(good) else 1.0
 
 
-def train(docs: DataFrame, max_rows: int = 4000, max_chars: int = 5000, seed: int = 7) -> LanguageModel:
-    """Fits the model on at most ``max_rows`` rows with a language and a letter in their text.
+def train(docs: DataFrame, texts_per_language: int = 1000, languages: int = 500, seed: int = 7) -> LanguageModel:
+    """Fits the model on about ``texts_per_language`` texts of each of the most frequent ``languages``.
 
-    The rows are those with the smallest hashes of their text, and the first ``max_chars``
-    characters of each are learned from. Copies of a text count once. Without any such
-    row the model knows no language and answers ``und``.
+    Texts are drawn by their hash, all of a language that has no more, so a rare language is learned
+    beside a common one. Whole texts count, and copies of a text count once. Only texts with a letter
+    and a known language are used; without any the model knows no language and answers ``und``.
     """
-    usable = docs.where("lang is not null and text is not null").select(F.xxhash64("text").alias("h"), "lang")
-    picked = usable.dropDuplicates(["h"]).orderBy(F.xxhash64("h", F.lit(seed))).limit(max_rows)
-    rows = (
-        docs.where("text is not null")
-        .select("text", F.xxhash64("text").alias("h"))
-        .join(F.broadcast(picked), "h")
-        .dropDuplicates(["h"])
-        .select("h", F.substring("text", 1, max_chars).alias("text"), "lang")
-        .orderBy("h")
-        .collect()
+    limit_batches(docs.sparkSession)
+    usable = docs.where(docs["lang"].isNotNull() & docs["text"].rlike(r"\p{L}")).select(
+        docs["lang"].cast("string").alias("lang"), docs["text"], F.xxhash64(docs["text"]).alias("h")
     )
-    rows = [(row["text"], row["lang"]) for row in rows if LETTER.search(row["text"])]
-    if not rows:
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("h").alias("texts")).orderBy(F.desc("texts"), "lang")
+    chances = {row["lang"]: texts_per_language / row["texts"] for row in sizes.limit(languages).collect()}
+    if not chances:
         return LanguageModel([], np.zeros((1 << BUCKETS_LOG2, 0)), np.zeros(0), 1.0, 0.0)
+    chance = F.try_element_at(F.create_map(*[F.lit(v) for pair in chances.items() for v in pair]), "lang")
+    drawn = usable.where(F.pmod(F.xxhash64("h", F.lit(seed)), F.lit(1 << 30)) < chance * (1 << 30)).dropDuplicates(["h"])
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs, shares = zip(*map(profile, batch["text"].to_pylist())) if batch.num_rows else ((), ())
+            columns = [pa.array(runs, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays([batch["h"], batch["lang"], *columns], names=["h", "lang", "runs", "shares"])
+
+    profiles = drawn.mapInArrow(compute, "h long, lang string, runs array<int>, shares array<float>").toArrow().sort_by("h")
+    rows = [
+        (runs.values.to_numpy(), shares.values.to_numpy(), lang.as_py())
+        for runs, shares, lang in zip(profiles["runs"], profiles["shares"], profiles["lang"])
+    ]
     return fit(rows, seed=seed)
 
 

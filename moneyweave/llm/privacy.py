@@ -59,7 +59,7 @@ def protected_spans(text: str) -> list[tuple[str, int, int]]:
     """The fixed patterns' matches, by kind and start; ends are exclusive, both in code points."""
     found = [("email", *span) for span in emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in m[0].split(".")):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

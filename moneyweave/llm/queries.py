@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from moneyweave.llm import language, quality, toxicity
 from moneyweave.llm.byte_bpe import decode_documents, encode_documents
+from moneyweave.llm.clustering import centroid_clusters
 from moneyweave.llm.common import read_documents
 from moneyweave.llm.decontamination import benchmark_matches
 from moneyweave.llm.exact_dedup import exact_duplicates
+from moneyweave.llm.fertility import COUNTS, MEASURES, fertility_rules, read_vocabularies
+from moneyweave.llm.fill_in_middle import fill_in_middle, restored
 from moneyweave.llm.licenses import license_scan
 from moneyweave.llm.privacy import KINDS, private_spans
 from moneyweave.llm.simhash_dedup import near_duplicates
@@ -128,3 +131,32 @@ def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(learning_row(F.col("doc_id")))
     scores = quality.quality_scores(read_documents(spark, folder), pages, labels)
     return scores.select("doc_id", held_out(), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_rules(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which documents pass the quality rules, with the counts and tokenizer measures behind the verdict."""
+    vocabularies = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = fertility_rules(
+        read_documents(spark, folder),
+        read_vocabularies(f"{vocabularies}/piece_bpe_32k.model", f"{vocabularies}/byte_bpe_multi_50k.tiktoken"),
+    )
+    return found.select("doc_id", *COUNTS, "base_failed", "kept", *MEASURES)
+
+
+def fill_in_middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The form and part lengths of each rearranged document, with digests of the output and of the text rebuilt from it."""
+    found = fill_in_middle(read_documents(spark, folder))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding among 40, after five rounds, with a digest of the cluster's centroid."""
+    found = centroid_clusters(read_table(spark, folder, "embeddings"), clusters=40, rounds=5)
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )

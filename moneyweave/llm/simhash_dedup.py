@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneyweave.llm.common import saved, text_hash, texts, without_rows
+from moneyweave.llm.common import saved, text_hash, texts, without_repeats, without_rows
 from moneyweave.llm.components import connected_components
 
 BITS = 64
@@ -148,8 +148,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     fingerprint zero, linked like any other. One row per input row: ``doc_id``,
     ``fingerprint`` (16 hexadecimal digits), ``component_id`` (the smallest id
     reachable over links of at most ``max_distance`` differing bits; null only where
-    no document of the group has an id) and ``text_hash``. An empty table gives an
-    empty result; other columns of ``docs`` are not read.
+    no document of the group has an id), ``text_hash`` and ``root`` (one number per
+    group, also without ids). An empty table gives an empty result; other columns of ``docs`` are not read.
     """
     marked = saved(fingerprints(docs, shingle_words), "fingerprints")
     nodes = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -158,13 +158,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ids = saved(grouped.join(first, "root").select(F.col("fingerprint").alias("_print"), "component_id"), "near-groups")
+    ids = saved(grouped.join(first, "root").select(F.col("fingerprint").alias("_print"), "component_id", "root"), "near-groups")
     return marked.join(ids, marked["fingerprint"] == ids["_print"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash", "root"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents with one left of each near-duplicate group, the one with the smallest id; all columns unchanged."""
-    found = near_duplicates(docs, shingle_words, max_distance)
-    return without_rows(docs, found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """The documents with one row left of each near-duplicate group, all columns unchanged.
+
+    The row with the smallest id stays (ties: the smallest text hash; of rows repeated whole, any one).
+    A null id stays only where the whole group has none.
+    """
+    found = saved(near_duplicates(docs, shingle_words, max_distance), "near-duplicates")
+    rows = found.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("times"))
+    first = rows.groupBy(F.col("root").alias("_root")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("_first")
+    )
+    stays = F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.col("text_hash") == F.col("_first.text_hash"))
+    marked = saved(rows.join(first, rows["root"] == first["_root"]).select("doc_id", "text_hash", "times", stays.alias("stays")), "near-rows")
+    return without_repeats(
+        without_rows(docs, marked.where("not stays")), marked.where("stays and times > 1").select("doc_id", "text_hash")
+    )

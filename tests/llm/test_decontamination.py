@@ -56,3 +56,12 @@ def test_empty_tables(spark, documents):
     assert benchmark_matches(docs.where("false"), benchmark).count() == 0
     assert benchmark_matches(docs, benchmark.where("false")).count() == 0
     assert drop_contaminated(docs, benchmark.where("false")).count() == 1
+
+
+def test_items_that_share_an_id_or_have_none(spark, documents):
+    one, two, three = prose(1, 30), prose(2, 30), prose(3, 45)
+    benchmark = spark.createDataFrame([(1, one), (1, two), (None, three), (2, three), (None, None)], "item_id long, text string")
+    docs = documents((1, two), (2, three), (3, f"{one} {two}"), (4, prose(4, 60)))
+    found = [(r["doc_id"], r["item_id"]) for r in benchmark_matches(docs, benchmark).collect()]
+    assert sorted(found, key=str) == sorted([(1, 1), (2, None), (2, 2), (3, 1)], key=str)
+    assert [r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()] == [4]

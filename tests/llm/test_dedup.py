@@ -128,3 +128,13 @@ def test_near_duplicate_groups(documents):
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
     assert {2, 4, 5} <= {r["doc_id"] for r in left.collect()} <= {2, 4, 5, 7}
+
+
+def test_repeated_rows_and_rows_without_an_id_keep_one(documents):
+    near = prose(1, 400)
+    rows = [(None, "abc"), (None, "abc"), (None, "ABC"), (1, near), (1, near), (2, near + " end"), (None, near), (3, prose(2, 50))]
+    exact = drop_exact_duplicates(documents(*rows)).select("doc_id", "text").collect()
+    assert sorted((r["text"].lower(), r["doc_id"]) for r in exact) == sorted([
+        ("abc", None), (near, 1), (near + " end", 2), (rows[-1][1], 3)])
+    left = drop_near_duplicates(documents(*rows), max_distance=6).select("doc_id", "text").collect()
+    assert sorted((r["text"].lower(), r["doc_id"]) for r in left) == sorted([("abc", None), (near, 1), (rows[-1][1], 3)])

@@ -17,7 +17,7 @@ def sentence(lang, n, seed):
 def test_language_of_held_out_texts(documents):
     rows = [(i, sentence(lang, 20, i), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
     model = language.train(documents(*rows, (900, None, "aa"), (901, "12 34", "bb"), (902, "tolo", None)))
-    new = documents(*[(i, sentence(lang, 12, 500 + i)) for i, lang in enumerate(["aa", "bb"] * 20)], (90, None), (91, "12 !"), (92, ""))
+    new = documents(*[(i, sentence(lang, 12, 500 + i)) for i, lang in enumerate(["aa", "bb"] * 20)], (90, None), (91, "12 ½ ² !"), (92, ""))
     found = {r["doc_id"]: r for r in language.identify(new, model).collect()}
     assert sum(found[i]["lang_pred"] == ["aa", "bb"][i % 2] for i in range(40)) >= 38
     assert all(found[i]["lang_pred"] == "und" and found[i]["score"] == 0 and found[i]["rejected"] for i in (90, 91, 92))
@@ -27,8 +27,15 @@ def test_language_of_held_out_texts(documents):
     assert language.identify(new.where("false"), model).count() == 0
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(documents):
+    rows = [(i, sentence("aa", 20, i), "aa") for i in range(2000)] + [(3000 + i, sentence("bb", 20, i), "bb") for i in range(30)]
+    model = language.train(documents(*rows), texts_per_language=40)
+    assert model.languages == ["aa", "bb"]
+    assert sum(model.predict(sentence("bb", 15, 900 + i))[0] == "bb" for i in range(20)) >= 18
+
+
 def test_long_texts_are_read_whole_in_pieces():
-    model = language.fit([(sentence(lang, 20, i), lang) for i, lang in enumerate(["aa", "bb"] * 20)])
+    model = language.fit([(*language.profile(sentence(lang, 20, i)), lang) for i, lang in enumerate(["aa", "bb"] * 20)])
     text = sentence("aa", 1000, 1) + " " + sentence("bb", 400_000, 2)
     assert len(text) > language.AT_ONCE and model.predict(text)[0] == "bb"
 

@@ -22,6 +22,7 @@ def test_fixed_patterns_match_plain_regular_expressions():
         expected += [("phone", *m.span())] if 9 <= len(re.sub(r"\D", "", m[0])) <= 15 else []
     assert protected_spans(text) == expected
     assert {kind for kind, _, _ in expected} == {"email", "ip", "card", "phone"}
+    assert protected_spans("1.2.3." + "0" * 5000 + "7 1.2.3." + "9" * 5000) == [("ip", 0, 5007)]
     assert list(emails("x" * 200_000 + " @ " + "y" * 200_000)) == []
 
 
