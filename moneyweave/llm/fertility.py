@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from moneyweave.llm.common import limit_batches, saved, text_hash
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-REMEMBERED = 200_000  # words whose tokens a worker keeps; beyond that it starts afresh
+REMEMBERED = 500_000  # words whose tokens a worker keeps, some 150 MB; beyond that it starts afresh
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = ["chars_per_token", "byte_share", "entropy"]
 MEASURED = ", ".join(
@@ -42,33 +42,42 @@ MEASURED = ", ".join(
 )
 
 
-class Vocabularies(dict):
-    """The tokens of words: piece ids of one vocabulary, and how many tokens another needs.
+class Remembered(dict):
+    """What a function gives for each word, worked out when first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes | int]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes | int:
+        found = self.find(word)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) < 100:
+            self[word] = found
+        return found
+
+
+class Vocabularies:
+    """Two vocabularies: one of word pieces, whose tokens are counted one by one, and one of byte sequences.
 
     Travels as the files' contents; each worker builds the tokenizers when it first needs them.
     """
 
     def __init__(self, pieces: bytes, ranks: list[bytes]) -> None:
-        super().__init__()
         self.pieces, self.ranks, self.ready = pieces, ranks, False
 
     def __reduce__(self) -> tuple:
         return Vocabularies, (self.pieces, self.ranks)
 
     def build(self) -> None:
-        self.piece = sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
-        self.is_byte = np.array([self.piece.is_byte(i) for i in range(self.piece.get_piece_size())])
+        piece = sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
         ranks = {entry: rank for rank, entry in enumerate(self.ranks)}
-        self.byte_level = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.ready = True
-
-    def __missing__(self, word: str) -> tuple[list[int], int]:
-        found = self.piece.encode(word), len(self.byte_level.encode_ordinary(" " + word))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(word) < 100:
-            self[word] = found
-        return found
+        byte_level = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.single_bytes = np.array([i for i in range(piece.get_piece_size()) if piece.is_byte(i)])
+        self.piece_ids = Remembered(lambda word: array("i", piece.encode(word)).tobytes())
+        self.lengths = Remembered(lambda word: len(byte_level.encode_ordinary(" " + word)))
+        self.size, self.ready = piece.get_piece_size(), True
 
 
 def read_vocabularies(pieces_path: str, ranks_path: str) -> Vocabularies:
@@ -114,13 +123,13 @@ def measure_text(text: str, vocabularies: Vocabularies) -> tuple:
     counts = (len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words))
     if not words:
         return None, *counts, None, None, None
-    pieces, lengths = zip(*map(vocabularies.__getitem__, words))
-    ids = Counter(chain.from_iterable(pieces))
-    times = np.fromiter(ids.values(), np.float64, len(ids))
-    total = times.sum()
-    byte_share = times[vocabularies.is_byte[np.fromiter(ids, np.int64, len(ids))]].sum() / total
-    entropy = np.log2(total) - (times * np.log2(times)).sum() / total
-    return main_script(text), *counts, chars / min(total, sum(lengths)), byte_share, float(entropy)
+    ids = np.frombuffer(b"".join(map(vocabularies.piece_ids.__getitem__, words)), np.int32)
+    times = np.bincount(ids, minlength=vocabularies.size)
+    byte_share = times[vocabularies.single_bytes].sum() / len(ids)
+    times = times[times > 0]
+    entropy = np.log2(len(ids)) - (times * np.log2(times)).sum() / len(ids)
+    fewest = min(len(ids), sum(map(vocabularies.lengths.__getitem__, words)))
+    return main_script(text), *counts, chars / fewest, float(byte_share), float(entropy)
 
 
 def measure(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
