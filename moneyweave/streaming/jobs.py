@@ -415,21 +415,6 @@ def state_buffered_patches(spark: SparkSession, folder: str, cut: dt.datetime =
                           "resident_country_code")
 
 
-def sink_restart_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The streaming enrichment fed one arrival day per micro-batch, stopped after the micro-batch of
-    2025-06-10 and restarted from its checkpoint; returns the file sink's final content."""
-    step = enrichment_step(STREAM_CONFIG, read_session_directory(spark, folder))
-    root = new_run_dir(spark, "restart-stream")
-    source = f"{root}/source"
-    stage_logs(spark, folder, source, slice_by_day=True, until=RESTART_AFTER)
-    run_stream(spark, step, source, root, files_per_trigger=1)
-    # The query has stopped; more input lands and a new query resumes from the checkpoint.
-    stage_logs(spark, folder, source, slice_by_day=True, since=RESTART_AFTER)
-    run_stream(spark, step, source, root, files_per_trigger=1)
-    close_stream(spark, step, root)
-    return outputs(spark, root, "enriched").select(*ENRICHED_COLUMNS)
-
-
 def backfill_parity(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that differ between the batch enrichment (no delivery late) and the streaming job read as one
     micro-batch, with the side that has the surplus."""
