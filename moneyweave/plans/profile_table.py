@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneyweave.operators.profiles import current_profiles, merge_winners, profile_winners
-from moneyweave.plans.delivery import _exists
+from moneyweave.plans.delivery import _exists, remove_staged
 from moneyweave.plans.inputs import patches as read_patches
 from moneyweave.session import new_run_dir
 
@@ -44,6 +44,7 @@ def merge_profile_batch(spark: SparkSession, table: str, patches: DataFrame, buc
         spark.read.parquet(staged).write.mode("overwrite").partitionBy("bucket").parquet(table)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    remove_staged(spark, staged)
 
 
 def merge_profile_updates(spark: SparkSession, folder: str, cuts: list[dt.datetime] | None = None) -> DataFrame:

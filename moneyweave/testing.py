@@ -43,6 +43,8 @@ def _norm(v):
     if isinstance(v, (decimal.Decimal, int, float)):
         d = decimal.Decimal(str(v))
         return str(d.normalize()) if d == d else None
+    if isinstance(v, dict):
+        return tuple((name, _norm(value)) for name, value in v.items())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moneyweave.operators.ordered import Fill, ordered_fill, ordered_rank, time_bucket
 from moneyweave.operators.lateness import watermark_before_arrival
 
-from conftest import rows_of
+from tests.comparison import rows_of
 
 
 def _rows(seed, n=400):
