@@ -135,18 +135,20 @@ def train(docs: DataFrame, texts_per_language: int = 1000, languages: int = 500,
     and a known language are used; without any the model knows no language and answers ``und``.
     """
     limit_batches(docs.sparkSession)
-    usable = docs.where(docs["lang"].isNotNull() & docs["text"].rlike(r"\p{L}")).select(
+    usable = docs.where(docs["lang"].isNotNull() & docs["text"].isNotNull()).select(
         docs["lang"].cast("string").alias("lang"), docs["text"], F.xxhash64(docs["text"]).alias("h")
     )
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("h").alias("texts")).orderBy(F.desc("texts"), "lang")
     chances = {row["lang"]: texts_per_language / row["texts"] for row in sizes.limit(languages).collect()}
+    no_model = LanguageModel([], np.zeros((1 << BUCKETS_LOG2, 0)), np.zeros(0), 1.0, 0.0)
     if not chances:
-        return LanguageModel([], np.zeros((1 << BUCKETS_LOG2, 0)), np.zeros(0), 1.0, 0.0)
+        return no_model
     chance = F.try_element_at(F.create_map(*[F.lit(v) for pair in chances.items() for v in pair]), "lang")
     drawn = usable.where(F.pmod(F.xxhash64("h", F.lit(seed)), F.lit(1 << 30)) < chance * (1 << 30)).dropDuplicates(["h"])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array([bool(LETTER.search(text)) for text in batch["text"].to_pylist()], pa.bool_()))
             runs, shares = zip(*map(profile, batch["text"].to_pylist())) if batch.num_rows else ((), ())
             columns = [pa.array(runs, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
             yield pa.RecordBatch.from_arrays([batch["h"], batch["lang"], *columns], names=["h", "lang", "runs", "shares"])
@@ -156,6 +158,8 @@ def train(docs: DataFrame, texts_per_language: int = 1000, languages: int = 500,
         (runs.values.to_numpy(), shares.values.to_numpy(), lang.as_py())
         for runs, shares, lang in zip(profiles["runs"], profiles["shares"], profiles["lang"])
     ]
+    if not rows:
+        return no_model
     return fit(rows, seed=seed)
 
 
