@@ -89,6 +89,42 @@ def test_quality_of_held_out_texts(spark, documents):
     assert quality.quality_scores(docs.where("false"), pages, labels).count() == 0
 
 
+def test_co_training_learns_from_every_unlabelled_row(spark):
+    random_rows = np.random.default_rng(3)
+    x = {v: random_rows.normal(size=(500, 2)) for v in ("text", "page")}
+    table = spark.createDataFrame(
+        [(i, a.tolist(), b.tolist()) for i, (a, b) in enumerate(zip(x["text"], x["page"]))],
+        "doc_id long, text_view array<double>, page_view array<double>",
+    ).repartition(7)
+    weights = {"text": np.array([5.0, 0.0, 0.1]), "page": np.array([0.0, -4.0, 0.0])}
+    lessons = [quality.next_lesson(table, weights, [], 0.2)]
+    given = quality.taught(x, lessons)
+    for teacher, pupil in quality.PUPIL.items():
+        order = np.argsort(quality.margin(x[teacher], weights[teacher]))
+        assert set(order[:49]) <= set(np.flatnonzero(given[pupil] == 0)) <= set(order[:51])
+        assert set(order[-49:]) <= set(np.flatnonzero(given[pupil] == 1)) <= set(order[-51:])
+    later = quality.taught(x, lessons + [quality.next_lesson(table, weights, lessons, 0.2)])
+    assert all((later[v][given[v] >= 0] == given[v][given[v] >= 0]).all() for v in x)
+    assert all(75 <= (later[v] >= 0).sum() - 100 <= 85 for v in x)
+    sums = quality.taught_moments(table, weights, lessons)
+    for v, label in given.items():
+        assert np.allclose(sums[v], quality.moments(x[v][label >= 0], label[label >= 0], weights[v]))
+    none = quality.taught_moments(table.where("false"), weights, lessons)
+    assert not none["text"].any() and not none["page"].any()
+
+
+def test_a_view_learns_from_the_other_what_no_label_says(spark):
+    # The labelled rows say nothing about the text's second value; only unlabelled ones show that it matters.
+    random_rows = np.random.default_rng(5)
+    truth = random_rows.integers(0, 2, 2000)
+    page = (2.0 * truth - 1)[:, None] + random_rows.normal(size=(2000, 1)) * 0.3
+    text = np.column_stack([random_rows.normal(size=2000), 2.0 * truth - 1])
+    unknown = spark.createDataFrame(list(zip(text.tolist(), page.tolist())), "text_view array<double>, page_view array<double>")
+    known = {"text": np.zeros((40, 2)), "page": page[:40]}
+    weights = quality.co_train(unknown, known, truth[:40], rounds=2, share=0.2)
+    assert ((quality.margin(text, weights["text"]) > 0) == truth).mean() > 0.97
+
+
 def test_logistic_regression_separates():
     x = np.random.default_rng(1).normal(size=(400, 3))
     y = (x[:, 0] - 2 * x[:, 1] > 0.5).astype(int)
