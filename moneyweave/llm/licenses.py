@@ -14,7 +14,9 @@ Beside the rules, three fixed phrases are looked up word by word in every docume
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,6 +163,38 @@ def labelled_starts(words: Column, label: str, phrase: str) -> Column:
     return F.transform(phrase_starts(words, phrase), lambda at: F.struct(F.lit(label).alias("label"), at.alias("start")))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out a single time, also where it is used for each element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it. The reach doubles in every pass, so n numbers take about log n passes."""
+
+    def passes(first: Column) -> Column:
+        reaches = F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(first)))), power_of_two)
+        return F.aggregate(reaches, first, wider)
+
+    def wider(sofar: Column, reach: Column) -> Column:
+        return F.transform(sofar, lambda x, i: F.when(i >= reach, combine(x, F.get(sofar, i - reach))).otherwise(x))
+
+    return once(numbers, passes)
+
+
+def power_of_two(k: Column) -> Column:
+    return F.pow(F.lit(2), k).cast("int")
+
+
+def count_below(ascending: Column, limit: Column) -> Column:
+    """How many of the ascending numbers are below the limit, by halving steps."""
+    steps = F.transform(F.sequence(F.length(F.bin(F.size(ascending))), F.lit(0), F.lit(-1)), power_of_two)
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda n, step: F.when(F.coalesce(F.get(ascending, n + step - 1) < limit, F.lit(False)), n + step).otherwise(n),
+    )
+
+
 def findings(lowered: Column) -> Column:
     """All matches of the rules whose keyword the text contains: ``start``, ``end``, ``priority``, ``label``, ``confidence``.
 
@@ -176,25 +210,23 @@ def findings(lowered: Column) -> Column:
     def matches(rule: Column) -> Column:
         hits = F.regexp_extract_all(lowered, rule["pattern"], F.lit(0))
         gaps = F.transform(F.split(lowered, rule["pattern"], -1), F.length)
-        sizes = F.transform(hits, F.length)
 
-        def place(size: Column, i: Column) -> Column:
-            before = total(F.slice(gaps, 1, i + 1)) + total(F.slice(sizes, 1, i))
-            return F.struct(
-                before.alias("start"),
-                (before + size).alias("end"),
-                rule["priority"].alias("priority"),
-                rule["label"].alias("label"),
-                rule["confidence"].alias("confidence"),
-            )
+        def placed(cut: Column) -> Column:
+            def place(start: Column, i: Column) -> Column:
+                return F.struct(
+                    start.alias("start"),
+                    (start + F.get(cut["sizes"], i)).alias("end"),
+                    rule["priority"].alias("priority"),
+                    rule["label"].alias("label"),
+                    rule["confidence"].alias("confidence"),
+                )
 
-        return F.transform(sizes, place)
-
-    return F.flatten(F.transform(F.filter(table, lambda r: F.contains(lowered, r["keyword"])), matches))
+            steps = F.transform(cut["sizes"], lambda _, i: F.get(cut["gaps"], i) + F.coalesce(F.get(cut["sizes"], i - 1), F.lit(0)))
+            return F.transform(running(steps, add), place)
 
+        return once(F.struct(gaps.alias("gaps"), F.transform(hits, F.length).alias("sizes")), placed)
 
-def total(lengths: Column) -> Column:
-    return F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
+    return F.flatten(F.transform(F.filter(table, lambda r: F.contains(lowered, r["keyword"])), matches))
 
 
 def spaced(lowered: Column) -> Column:
@@ -209,37 +241,55 @@ def folded(spaced_text: Column) -> Column:
 
 def unfolded(found: Column, spaced_text: Column) -> Column:
     """The findings with their places in the text before it was folded."""
-    sizes = F.transform(F.regexp_extract_all(spaced_text, F.lit(GAP), F.lit(0)), F.length)
-    gaps = F.arrays_zip(F.transform(F.split(spaced_text, GAP, -1), F.length).alias("before"), sizes.alias("size"))
+    before = F.transform(F.split(spaced_text, GAP, -1), lambda part, i: F.length(part) + F.when(i > 0, 1).otherwise(0))
+    lost = F.transform(F.regexp_extract_all(spaced_text, F.lit(GAP), F.lit(0)), lambda gap: F.length(gap) - 1)
 
-    def original(place: Column) -> Column:
-        """The place of a character, moved by what the gaps before it lost."""
-        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("lost"))
+    def moved(gaps: Column) -> Column:
+        def original(place: Column) -> Column:
+            """The place of a character, moved by what the gaps before it lost."""
+            return place + F.coalesce(F.get(gaps["lost"], count_below(gaps["at"], place) - 1), F.lit(0))
 
-        def passed(done: Column, gap: Column) -> Column:
-            at = done["at"] + gap["before"]
-            lost = F.when(at < place, F.coalesce(gap["size"], F.lit(1)) - 1).otherwise(0)
-            return F.struct((at + 1).alias("at"), (done["lost"] + lost).alias("lost"))
+        return F.transform(
+            found, lambda x: x.withField("start", original(x["start"])).withField("end", original(x["end"] - 1) + 1)
+        )
 
-        return place + F.aggregate(gaps, start, passed, lambda done: done["lost"])
-
-    return F.transform(
-        found, lambda x: x.withField("start", original(x["start"])).withField("end", original(x["end"] - 1) + 1)
-    )
+    at = running(before, add)  # the last one is the end of the text, which no place lies behind
+    return once(F.struct(at.alias("at"), running(lost, add).alias("lost")), moved)
 
 
 def not_contained(found: Column) -> Column:
-    """The findings that lie in no finding of higher priority, nor in a longer one of the same."""
+    """The findings that lie in no finding of higher priority, nor in a longer one of the same; sorted by place.
+
+    Sorted by start, the longest first, a finding comes after all that it may lie in. So it is
+    enough to know how far those before it reach, for each priority.
+    """
+    levels = range(4)
+
+    def reach(x: Column) -> Column:
+        """Greater for a later end, and for an earlier start among equal ends."""
+        return x["end"].cast("long") * (1 << 31) - x["start"]
+
+    def reach_of(ordered: Column, priority: int) -> Column:
+        return F.transform(ordered, lambda x: F.when(x["priority"] == priority, reach(x)).otherwise(-1))
+
+    def outermost(ordered: Column) -> Column:
+        reaches = F.struct(*[running(reach_of(ordered, p), F.greatest).alias(f"p{p}") for p in levels])
+
+        def kept(known: Column) -> Column:
+            def free(x: Column, i: Column) -> Column:
+                beaten = [
+                    (x["priority"] > p) & (F.get(known[f"p{p}"], i) >= reach(x))
+                    | (x["priority"] == p) & (F.get(known[f"p{p}"], i) > reach(x))
+                    for p in levels
+                ]
+                return ~reduce(Column.__or__, beaten)
 
-    def beaten(x: Column) -> Column:
-        def stronger(y: Column) -> Column:
-            around = (y["start"] <= x["start"]) & (y["end"] >= x["end"])
-            longer = y["end"] - y["start"] > x["end"] - x["start"]
-            return around & ((y["priority"] < x["priority"]) | (y["priority"] == x["priority"]) & longer)
+            return F.filter(ordered, free)
 
-        return F.exists(found, stronger)
+        return once(reaches, kept)
 
-    return F.filter(found, lambda x: ~beaten(x))
+    keyed = F.transform(found, lambda x: F.struct(x["start"].alias("at"), (-x["end"]).alias("back"), x["priority"].alias("level"), x.alias("finding")))
+    return once(F.transform(F.array_sort(keyed), lambda x: x["finding"]), outermost)
 
 
 def license_scan(docs: DataFrame) -> DataFrame:

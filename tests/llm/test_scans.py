@@ -1,6 +1,6 @@
 import re
 
-from moneyweave.llm.licenses import GRANT, PHRASES, license_scan, rules, signs
+from moneyweave.llm.licenses import GAP, GRANT, PHRASES, license_scan, rules, signs
 from moneyweave.llm.privacy import emails, luhn, private_spans, protected_spans, sanitized, surroundings
 from tests.llm.conftest import prose
 
@@ -137,3 +137,26 @@ def test_licenses_are_known_by_their_own_wording_across_lines_and_comments(docum
     assert [found[i]["labels"] for i in range(len(rows))] == list(rows.values())
     place = found[5]["found"][0]
     assert list(rows)[5][place["start"] : place["end"]] == "Apache\n//   License,\tVersion 2.0"
+
+
+def test_places_of_many_licenses_in_one_text(documents):
+    names = ["the MIT License", "Licensed under the  Apache License,\n#  Version 2.0", "CC BY-NC-SA", "GPL-3.0", "mozilla public\t license 2.0", "x -- y"]
+    text = " and\n ".join(names[i * i % 7 % 6] + "!" * (i % 3) for i in range(900))
+    # In plain Python: every match in the folded text, less those inside a stronger one, moved back by the gaps before it.
+    spaced = re.sub(r"[\t\n]", " ", text.lower())
+    origin, end = [], 0
+    for gap in re.finditer(GAP, spaced):
+        origin += range(end, gap.start() + 1)
+        end = gap.end()
+    origin += range(end, len(spaced))
+    folded = re.sub(GAP, " ", spaced)
+    hits = {
+        (m.start(), m.end(), priority, label)
+        for priority, label, keyword, pattern, _ in rules() if keyword in folded for m in re.finditer(pattern, folded)
+    }
+    kept = {
+        (origin[s], origin[e - 1] + 1, p, label) for s, e, p, label in hits
+        if not any(a <= s and b >= e and (q < p or q == p and b - a > e - s) for a, b, q, _ in hits)
+    }
+    [row] = license_scan(documents((1, text))).collect()
+    assert len(kept) > 600 and {(f["start"], f["end"], f["priority"], f["label"]) for f in row["found"]} == kept
