@@ -27,7 +27,7 @@ SOURCES, LANGUAGES, HOSTS = 16, 8, 16  # hash buckets of the metadata view's nam
 WORDS = 128  # hash buckets of the text view's words
 METADATA = ("doc_id", "text_hash", "lang", "source", "length")
 PUPIL = {"text": "page", "page": "text"}  # whom each view teaches
-SURE = math.log(4)  # least margin of a row that a view labels for the other: four to one
+SURE = math.log(4)  # four to one: how sure a view must be of a row that it labels for the other
 
 
 def text_view(text: str) -> list[float]:
@@ -198,10 +198,12 @@ def view_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.nda
             yield {v: batch[f"{v}_view"].flatten().to_numpy().reshape(batch.num_rows, -1) for v in PUPIL}
 
 
-def next_lesson(unknown: DataFrame, weights: dict[str, np.ndarray], lessons: list[dict[str, Lesson]], share: float) -> dict[str, Lesson]:
+def next_lesson(unknown: DataFrame, weights: dict[str, np.ndarray], lessons: list[dict[str, Lesson]], share: float, usual: float = 0.0) -> dict[str, Lesson]:
     """Where each view draws its lines: the outer ``share`` of the rows its pupil has no label for, half at either end.
 
-    Of these, only rows with a margin of at least ``SURE`` are called poor or good. Rows with equal margins go together.
+    Of these, only rows with a margin of at least ``SURE`` are called poor or good, and only if what is known of the
+    row itself is as clear: the margin must lie as far from ``usual``, the log odds of good among labelled rows. A view
+    that knows nothing so teaches nothing, even where most rows are good. Rows with equal margins go together.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +215,9 @@ def next_lesson(unknown: DataFrame, weights: dict[str, np.ndarray], lessons: lis
     margins = unknown.mapInArrow(compute, ", ".join(f"{v} double" for v in PUPIL))
     ends = margins.agg(*[F.percentile_approx(v, [share / 2, 1 - share / 2], 10_000).alias(v) for v in PUPIL]).first()
     lines = {v: ends[v] or (0.0, 0.0) for v in PUPIL}
-    return {v: Lesson(weights[v], min(low, -SURE), max(high, SURE)) for v, (low, high) in lines.items()}
+    return {
+        v: Lesson(weights[v], min(low, -SURE, usual - SURE), max(high, SURE, usual + SURE)) for v, (low, high) in lines.items()
+    }
 
 
 def taught_moments(unknown: DataFrame, weights: dict[str, np.ndarray], lessons: list[dict[str, Lesson]]) -> dict[str, np.ndarray]:
@@ -244,9 +248,9 @@ def co_train(
     The rows a view was taught by the other count together at most as much as the labelled ones.
     """
     weights = {v: fit_logistic(known[v], label, penalty) for v in PUPIL}
-    lessons = []
+    lessons, usual = [], math.log(label.sum() / (len(label) - label.sum()))
     for _ in range(rounds):
-        lessons.append(next_lesson(unknown, weights, lessons, share))
+        lessons.append(next_lesson(unknown, weights, lessons, share, usual))
         for _ in range(steps):
             sums = taught_moments(unknown, weights, lessons)
             for v in PUPIL:

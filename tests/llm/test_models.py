@@ -125,6 +125,16 @@ def test_a_view_learns_from_the_other_what_no_label_says(spark):
     assert ((quality.margin(text, weights["text"]) > 0) == truth).mean() > 0.97
 
 
+def test_a_view_that_knows_nothing_teaches_nothing(spark):
+    # Nine of ten rows are good and the page says nothing, so all that it could teach is that every row is good.
+    random_rows = np.random.default_rng(6)
+    truth = (random_rows.random(2000) < 0.9).astype(int)
+    page, text = random_rows.normal(size=(2000, 1)) * 0.1, (2.0 * truth - 1)[:, None] + random_rows.normal(size=(2000, 1)) * 0.2
+    unknown = spark.createDataFrame(list(zip(text.tolist(), page.tolist())), "text_view array<double>, page_view array<double>")
+    weights = quality.co_train(unknown, {"text": text[:200], "page": page[:200]}, truth[:200], rounds=2, share=0.2)
+    assert ((quality.margin(text, weights["text"]) > 0) == truth).mean() > 0.98
+
+
 def test_logistic_regression_separates():
     x = np.random.default_rng(1).normal(size=(400, 3))
     y = (x[:, 0] - 2 * x[:, 1] > 0.5).astype(int)
