@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moneyweave.operators.ordered import Fill, ordered_fill, ordered_rank, time_bucket
-from moneyweave.operators.lateness import watermark_before_arrival
+from moneyweave.operators.lateness import mark_late, watermark_before_arrival
 
 from tests.comparison import rows_of
 
@@ -91,3 +91,32 @@ def test_watermark_matches_brute_force(spark):
         ms = [p for x, p in session if x < a]
         want = None if not mw or not ms else min(max(mw), max(ms)) - 20
         assert got[i] == want, (i, a)
+
+
+@pytest.mark.parametrize("direction", ["last_before", "first", "max"])
+def test_fill_of_busy_keys_matches_brute_force(spark, direction):
+    rows = _rows(5)
+    df = spark.createDataFrame(rows, "k string, t long, i long, v string").withColumn("ts", F.timestamp_seconds("t"))
+    out = ordered_fill(df, ["k"], ["ts", "i"], time_bucket(F.col("ts"), 600), [Fill("f", "v", direction)], busy_rows=30)
+    ranked = ordered_rank(out, ["k"], ["ts", "i"], time_bucket(F.col("ts"), 600), busy_rows=30).collect()
+    assert {r["i"]: r["f"] for r in ranked} == _brute_fill(rows, direction)
+    for key in {r["k"] for r in ranked}:
+        of_key = sorted((r["ts"], r["i"], r["seq"]) for r in ranked if r["k"] == key)
+        assert [seq for _, _, seq in of_key] == list(range(1, len(of_key) + 1))
+
+
+def test_late_money_is_behind_its_exact_watermark(spark):
+    rnd = random.Random(8)
+    wallet = [(i, t, t - rnd.choice([0, 1, 15, 25, 40, 90, 4000])) for i, t in enumerate(range(0, 3000, 7))]
+    session = [(t, t - rnd.randint(0, 30)) for t in range(200, 3000, 11)]
+    money = spark.createDataFrame(wallet, "i long, a long, p long").select(
+        "i", F.timestamp_seconds("a").alias("arrived_at"), F.timestamp_seconds("p").alias("processed_at"))
+    starts = spark.createDataFrame(session, "a long, p long").select(
+        F.timestamp_seconds("a").alias("arrived_at"), F.timestamp_seconds("p").alias("processed_at"))
+    marked = mark_late(money, money.select("arrived_at", "processed_at"), starts, 20)
+    # Rows far from the watermark are settled by its bounds, so no row carries the exact one.
+    assert marked.columns == ["i", "arrived_at", "processed_at", "is_late"]
+    late = {r["i"]: r["is_late"] for r in marked.collect()}
+    for i, a, p in wallet:
+        w, s = [q for _, b, q in wallet if b < a], [q for b, q in session if b < a]
+        assert late[i] == bool(w and s and p < min(max(w), max(s)) - 20), i
