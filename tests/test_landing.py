@@ -1,8 +1,9 @@
-"""How logs land: once per delivery, without copies of what is stored."""
+"""How logs land: once per delivery and without copies of what is stored."""
 
 from pyspark.sql import functions as F
 
 from moneyweave.plans.enrichment import RunOutputs, land
+from moneyweave.plans.ingest import LANDED_COLUMNS, land_messages, landed_rows
 
 
 def test_payloads_are_kept_for_invalid_messages_only(spark, made_up, tmp_path):
@@ -15,3 +16,15 @@ def test_payloads_are_kept_for_invalid_messages_only(spark, made_up, tmp_path):
         assert "payload" not in rows.columns
         assert rows.count() + held.where(F.col("topic") == topic).count() == log.count()
     assert spark.read.option("recursiveFileLookup", True).parquet(out.path("landed")).where("error is null").isEmpty()
+
+
+def test_a_repeated_load_writes_nothing(spark, made_up, tmp_path):
+    table = str(tmp_path / "messages")
+    rows = landed_rows(spark, made_up).select(*LANDED_COLUMNS)
+    land_messages(spark, table, rows.where("kafka_offset < 50"))
+    land_messages(spark, table, rows)
+    files = set(spark.read.parquet(table).inputFiles())
+    land_messages(spark, table, rows)
+    stored = spark.read.parquet(table).select(*LANDED_COLUMNS)
+    assert set(spark.read.parquet(table).inputFiles()) == files
+    assert stored.count() == rows.count() and stored.exceptAll(rows).isEmpty()
