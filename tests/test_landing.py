@@ -1,9 +1,10 @@
-"""How logs land: once per delivery and without copies of what is stored."""
+"""How logs land: once per delivery, without copies of what is stored, and in as many files as the input has."""
 
 from pyspark.sql import functions as F
 
 from moneyweave.plans.enrichment import RunOutputs, land
 from moneyweave.plans.ingest import LANDED_COLUMNS, land_messages, landed_rows
+from moneyweave.streaming import jobs
 
 
 def test_payloads_are_kept_for_invalid_messages_only(spark, made_up, tmp_path):
@@ -28,3 +29,16 @@ def test_a_repeated_load_writes_nothing(spark, made_up, tmp_path):
     stored = spark.read.parquet(table).select(*LANDED_COLUMNS)
     assert set(spark.read.parquet(table).inputFiles()) == files
     assert stored.count() == rows.count() and stored.exceptAll(rows).isEmpty()
+
+
+def test_a_day_is_fed_from_several_files_in_one_micro_batch(spark, made_up):
+    fed = []
+
+    def step(spark, raw, prev, state_dir, out_dir, close):
+        days = [row[0] for row in raw.select(F.to_date("arrived_at")).distinct().collect()]
+        fed.append(days)
+
+    root = jobs._stream(spark, made_up, step, by_day=True, close=False)
+    assert all(len(days) == 1 for days in fed) and fed == sorted(fed)
+    files = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/source").inputFiles()
+    assert len(files) > len(fed)
