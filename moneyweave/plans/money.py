@@ -129,11 +129,11 @@ def session_lookup_service(
 
 def session_paths_union(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated money resolved either by the session state or by the lookup, in one stream."""
-    from moneyweave.plans.enrichment import Decoded, session_stage
+    from moneyweave.plans.enrichment import Decoded, RunOutputs, land, session_stage
+    from moneyweave.session import new_run_dir
 
-    d = Decoded(valid_events(spark, folder, "wallet"), valid_events(spark, folder, "user"),
-                valid_events(spark, folder, "session"))
-    stage = session_stage(d, read_session_directory(spark, folder))
+    decoded = land(spark, folder, RunOutputs(new_run_dir(spark, "session-paths")), ("wallet", "session"))
+    stage = session_stage(Decoded(decoded["wallet"], None, decoded["session"]), read_session_directory(spark, folder))
     return stage.where(F.col("route") != "pending").select(
         "kafka_partition", "kafka_offset", "id", "user_id", "processed_at",
         F.when(F.col("route") == "lookup", F.lit("lookup")).otherwise(F.lit("state")).alias("route"),
