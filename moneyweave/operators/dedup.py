@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneyweave.operators.ordered import Fill, ordered_fill, time_bucket
+from moneyweave.session import write_table
 
 DEDUP_KEY = ["user_id", "id"]
 ARRIVAL_ORDER = ["arrived_at", "kafka_partition", "kafka_offset"]
@@ -44,6 +45,21 @@ def dedup_sliding_ttl(
     return flag_sliding_ttl(rows, ttl_seconds, key, bucket_seconds).where("_passes").drop("_passes")
 
 
+def drop_repeats(rows: DataFrame, path: str, ttl_seconds: int = DEFAULT_TTL_SECONDS, key: list[str] = DEDUP_KEY) -> DataFrame:
+    """The deliveries that ``dedup_sliding_ttl`` keeps, when most keys are delivered once.
+
+    A key's only delivery always passes, so just the others are put in order. The hashes of their keys
+    are written to ``path`` first, so that Spark knows how few they are and can broadcast them. A key
+    that shares its hash with another is put in order too, which changes nothing.
+    """
+    event = F.xxhash64(*key)
+    write_table(rows.groupBy(event.alias("_event")).count().where("count > 1").select("_event"), path)
+    repeated = rows.sparkSession.read.schema("_event bigint").parquet(path)
+    once = rows.join(repeated, event == F.col("_event"), "left_anti")
+    again = rows.join(repeated, event == F.col("_event"), "left_semi")
+    return once.unionByName(dedup_sliding_ttl(again, ttl_seconds, key))
+
+
 def flag_sliding_ttl(
     rows: DataFrame,
     ttl_seconds: int = DEFAULT_TTL_SECONDS,

@@ -38,12 +38,14 @@ class Fill:
     not supply a value. ``direction`` is ``"last"`` for the latest non-null value at
     or before each row (``"last_before"`` excludes the row itself), ``"first"``
     for the earliest non-null value at or after it (``"first_after"`` excludes it),
-    or ``"max"`` for the greatest value among rows at or before it.
+    or ``"max"`` for the greatest value among rows at or before it. With ``among``, only
+    rows of the key that are equal in that column count.
     """
 
     name: str
     value: str
     direction: str = "last"
+    among: str | None = None
 
 
 def _sliced(rows: DataFrame, keys: list[str], bucket: Column, busy_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -68,10 +70,17 @@ def ordered_fill(
     """Adds one column per ``Fill``: the nearest non-null value of its key in ``order``.
 
     ``order`` must order each key's rows totally for deterministic results, and
-    ``bucket`` must not decrease along ``order``.
+    ``bucket`` must not decrease along ``order``. Fills among different rows share one shuffle.
     """
-    b = "_bucket"
     df, busy = _sliced(rows, keys, bucket, busy_rows)
+    for among in dict.fromkeys(f.among for f in fills):
+        df = _filled(df, busy, keys + [among] * (among is not None), order, [f for f in fills if f.among == among])
+    return df.drop("_bucket")
+
+
+def _filled(df: DataFrame, busy: DataFrame, keys: list[str], order: list[str], fills: list[Fill]) -> DataFrame:
+    """The fills of rows that have their ``_bucket``; ``busy`` are those of busy keys."""
+    b = "_bucket"
     order_key = F.struct(*[F.col(c) for c in order])
     summaries = []
     for f in fills:
@@ -121,7 +130,7 @@ def ordered_fill(
         else:
             raise ValueError(f"unknown direction {f.direction}")
         out = out.withColumn(f.name, F.coalesce(local, F.col(f"_carry_{f.name}")))
-    return out.drop(b, *[f"_carry_{f.name}" for f in fills])
+    return out.drop(*[f"_carry_{f.name}" for f in fills])
 
 
 def ordered_rank(

@@ -21,6 +21,7 @@ def profile_asof(
     money: DataFrame,
     patches: DataFrame,
     bucket_seconds: int = 3600,
+    flag_first: bool = False,
 ) -> DataFrame:
     """Adds ``birth_year``, ``resident_country_code`` and ``has_profile`` to each money row.
 
@@ -29,6 +30,9 @@ def profile_asof(
     is not seen. Money and patches are merged per user in event-time order (money
     before patches at equal times) and filled with a bucketed scan, so the
     busiest user is spread over many tasks.
+
+    With ``flag_first`` the same scan adds ``first_occurrence``: true for the user's first row of each
+    money type by processed_at, id and arrival.
     """
     money_cols = [c for c in money.columns if c not in ATTRIBUTES and c != "has_profile"]
     row_struct = F.struct(*[F.col(c) for c in money_cols])
@@ -43,6 +47,7 @@ def profile_asof(
         F.col("kafka_offset").alias("_o"),
         F.col("birth_year").alias("_by"),
         F.col("resident_country_code").alias("_rc"),
+        F.lit(None).cast("string").alias("_type"),
         F.lit(None).cast(row_type).alias("_row"),
     )
     money_rows = money.select(
@@ -55,20 +60,25 @@ def profile_asof(
         F.col("kafka_offset").alias("_o"),
         F.lit(None).cast("string").alias("_by"),
         F.lit(None).cast("string").alias("_rc"),
+        (F.col("money_type") if flag_first else F.lit(None).cast("string")).alias("_type"),
         row_struct.alias("_row"),
     )
+    fills = [Fill("birth_year", "_by", "last"), Fill("resident_country_code", "_rc", "last")]
+    if flag_first:
+        fills.append(Fill("_earlier", "_side", "last_before", among="_type"))
     filled = ordered_fill(
         patch_rows.unionByName(money_rows),
         keys=["_uid"],
         order=["_t", "_side", "_id", "_a", "_p", "_o"],
         bucket=time_bucket(F.col("_t"), bucket_seconds),
-        fills=[Fill("birth_year", "_by", "last"), Fill("resident_country_code", "_rc", "last")],
+        fills=fills,
     ).where(F.col("_side") == 0)
     return filled.select(
         "_row.*",
         "birth_year",
         "resident_country_code",
         (F.col("birth_year").isNotNull() | F.col("resident_country_code").isNotNull()).alias("has_profile"),
+        *([F.col("_earlier").isNull().alias("first_occurrence")] if flag_first else []),
     )
 
 

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneyweave.functions.payload import decode
-from moneyweave.operators.dedup import DEFAULT_TTL_SECONDS, dedup_sliding_ttl
+from moneyweave.operators.dedup import DEFAULT_TTL_SECONDS, drop_repeats
 from moneyweave.operators.lateness import DEFAULT_DELAY_SECONDS, mark_late
 from moneyweave.operators.lookup import lookup_from_table
-from moneyweave.operators.occurrence import flag_first_occurrence
 from moneyweave.operators.profiles import profile_asof
 from moneyweave.operators.selection import (
     MONEY_COLUMNS,
@@ -35,7 +34,7 @@ from moneyweave.operators.selection import (
 from moneyweave.operators.sessions import DEFAULT_TTL_SECONDS as SESSION_TTL_SECONDS
 from moneyweave.operators.sessions import resolve_sessions
 from moneyweave.session import move_table, new_run_dir, write_table
-from moneyweave.sources.tables import TOPICS, read_deliveries, read_session_directory
+from moneyweave.sources.tables import TOPICS, read_log, read_session_directory, without_copies
 
 ENRICHED_COLUMNS = MONEY_COLUMNS + [
     "route", "client_country_code", "birth_year", "resident_country_code", "has_profile", "first_occurrence",
@@ -86,18 +85,20 @@ def session_stage(
     written once: those for the lookup and the others then take separate ways.
     """
     money = packed(select_money_events(decoded.wallet), *MONEY_IDS)
+    spark = money.sparkSession
+    run = new_run_dir(spark, "passing-money")
+    path = f"{run}/money"
+    passing = drop_repeats(money, f"{run}/repeated", settings.dedup_ttl_seconds)
     if late:
         marked = mark_late(
-            money,
+            passing,
             decoded.wallet.select("arrived_at", "processed_at"),
             decoded.sessions.select("arrived_at", "processed_at"),
             settings.delay_seconds,
         )
     else:
-        marked = money.withColumn("is_late", F.lit(False))
-    spark = money.sparkSession
-    path = new_run_dir(spark, "passing-money")
-    write_table(dedup_sliding_ttl(marked, settings.dedup_ttl_seconds), path)
+        marked = passing.withColumn("is_late", F.lit(False))
+    write_table(marked, path)
     passing = spark.read.parquet(path)
     send = F.col("is_old_money_event") | F.col("is_late")
     starts = packed(select_session_starts(decoded.sessions), "session_id")
@@ -121,8 +122,7 @@ def session_stage(
 def finish(stage: DataFrame, patches: DataFrame) -> DataFrame:
     """Emitted rows of a session stage, with profile and first flag."""
     emitted = packed(stage.where(F.col("route") != "pending").drop("reason"), *MONEY_IDS)
-    with_profile = profile_asof(emitted, packed(patches, "id", "user_id"))
-    flagged = flag_first_occurrence(with_profile, order=FIRST_ORDER)
+    flagged = profile_asof(emitted, packed(patches, "id", "user_id"), flag_first=True)
     return unpacked(flagged.select(*ENRICHED_COLUMNS), *MONEY_IDS)
 
 
@@ -149,7 +149,8 @@ def land(spark: SparkSession, folder: str, out: RunOutputs, topics: tuple[str, .
     decoded = {}
     for topic in topics:
         landed = out.path(f"landed/topic={topic}")
-        df = decode(read_deliveries(spark, folder, topic), topic).drop("topic")
+        deliveries = without_copies(read_log(spark, folder, topic), out.path(f"copied/{topic}"))
+        df = decode(deliveries, topic).drop("topic")
         valid = F.col("error").isNull()
         write_table(df.withColumn("payload", F.when(~valid, F.col("payload"))).withColumn("valid", valid), landed, "valid")
         columns = [c for c in df.columns if c not in ("error", "payload")]

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from moneyweave.plans.enrichment import RunOutputs, land
 from moneyweave.plans.ingest import LANDED_COLUMNS, land_messages, landed_rows
+from moneyweave.sources.tables import distinct_deliveries, read_log, without_copies
 from moneyweave.streaming import jobs
 
 
@@ -42,3 +43,11 @@ def test_a_day_is_fed_from_several_files_in_one_micro_batch(spark, made_up):
     assert all(len(days) == 1 for days in fed) and fed == sorted(fed)
     files = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/source").inputFiles()
     assert len(files) > len(fed)
+
+
+def test_only_copied_deliveries_are_gathered(spark, made_up, tmp_path):
+    log = read_log(spark, made_up, "wallet")
+    for name, rows in {"few": log, "all": log.union(log), "none": distinct_deliveries(log)}.items():
+        single = without_copies(rows, str(tmp_path / name))
+        assert sorted(map(tuple, single.collect())) == sorted(map(tuple, distinct_deliveries(rows).collect()))
+    assert spark.read.parquet(str(tmp_path / "few")).count() == 3

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from moneyweave.operators.dedup import dedup_exact, dedup_sliding_ttl
+from moneyweave.operators.dedup import dedup_exact, dedup_sliding_ttl, drop_repeats
 from moneyweave.operators.occurrence import first_money_by_type, flag_first_occurrence
 from moneyweave.operators.profiles import (
     profile_asof,
@@ -150,3 +150,22 @@ def test_split_by_predicates(spark):
     routes = sorted((r["kafka_offset"], r["route"]) for r in split_by_predicates(
         m, {"old": F.col("is_old_money_event"), "no_session": F.col("user_session_id").isNull()}).collect())
     assert routes == [(1, "no_session"), (1, "old")]
+
+
+def test_only_repeated_money_is_put_in_order(spark, tmp_path):
+    rows = [(o, a, f"m{m}", "u1", None, at(), "A", False) for o, a, m in
+            [(1, 0, 1), (2, 40, 1), (3, 80, 1), (4, 200, 1), (5, 0, 2), (6, 60, 2), (7, 5, 3), (8, 6, 4), (9, 6, 5)]]
+    m = money(spark, rows)
+    kept = drop_repeats(m, str(tmp_path / "repeated"))
+    assert sorted(r["kafka_offset"] for r in kept.collect()) == [1, 4, 5, 6, 7, 8, 9]
+    assert spark.read.parquet(str(tmp_path / "repeated")).count() == 2
+
+
+def test_profiles_and_first_flags_take_one_scan(spark):
+    rows = [(1, 0, "b", "u1", None, at(10), "A", False), (2, 0, "a", "u1", None, at(10), "A", False),
+            (3, 0, "c", "u1", None, at(5), "B", False), (4, 0, "d", "u2", None, at(90), "A", False),
+            (5, 9, "d", "u2", None, at(90), "A", False), (6, 0, "e", "u1", None, at(7000), "B", False)]
+    m = money(spark, rows)
+    patches = spark.createDataFrame([(0, 1, at(), "p", "u1", at(7), "1980", None)], PATCH_DDL)
+    got = {r["kafka_offset"]: (r["first_occurrence"], r["birth_year"]) for r in profile_asof(m, patches, flag_first=True).collect()}
+    assert got == {1: (False, "1980"), 2: (True, "1980"), 3: (True, None), 4: (True, None), 5: (False, None), 6: (False, "1980")}

@@ -120,3 +120,17 @@ def test_late_money_is_behind_its_exact_watermark(spark):
     for i, a, p in wallet:
         w, s = [q for _, b, q in wallet if b < a], [q for b, q in session if b < a]
         assert late[i] == bool(w and s and p < min(max(w), max(s)) - 20), i
+
+
+def test_fills_among_equal_rows_with_and_without_busy_keys(spark):
+    rows = _rows(5)
+    df = spark.createDataFrame([(k, t, i, f"g{i % 3}") for k, t, i, _ in rows], "key string, t bigint, i int, kind string")
+    df = df.withColumn("ts", F.timestamp_seconds("t"))
+    fills = [Fill("any", "i", "last_before"), Fill("alike", "i", "last_before", among="kind")]
+    for busy_rows in (0, 1_000_000):
+        out = ordered_fill(df, ["key"], ["t", "i"], time_bucket(F.col("ts"), 600), fills, busy_rows=busy_rows)
+        got = {r["i"]: (r["any"], r["alike"]) for r in out.collect()}
+        for key, t, i, _ in rows:
+            before = sorted((u, j) for k, u, j, _ in rows if k == key and (u, j) < (t, i))
+            alike = [j for _, j in before if j % 3 == i % 3]
+            assert got[i] == (before[-1][1] if before else None, alike[-1] if alike else None)
