@@ -95,3 +95,12 @@ def test_patches_wait_for_the_slowest_topic(spark, tmp_path):
         ).write.parquet(str(tmp_path / f"{topic}_log.parquet"))
     waiting = jobs.state_buffered_patches(spark, str(tmp_path)).collect()
     assert sorted(row["kafka_offset"] for row in waiting) == [1, 2]
+
+
+def test_a_surplus_counts_rows_that_one_side_has_more_often(spark):
+    ids = [f"0000000{i}-0000-0000-0000-000000000000" for i in range(4)]
+    rows = lambda *which: spark.createDataFrame([(ids[i], ids[0], None, i) for i in which], "id string, user_id string, user_session_id string, n int")
+    found = jobs.surplus(rows(0, 1, 1, 1, 2), rows(0, 1, 3, 3)).collect()
+    assert sorted((r["side"], r["id"], r["user_id"]) for r in found) == [
+        ("batch_only", ids[1], ids[0]), ("batch_only", ids[1], ids[0]), ("batch_only", ids[2], ids[0]),
+        ("stream_only", ids[3], ids[0]), ("stream_only", ids[3], ids[0])]
