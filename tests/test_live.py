@@ -1,6 +1,7 @@
 """The live enrichment with Spark's own state, against plain Python over the same messages."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from moneyweave.session import new_run_dir
 from moneyweave.sources.tables import TOPICS, read_session_directory
 from moneyweave.streaming import live, replay
 from moneyweave.streaming.runner import raw_logs
+from moneyweave.streaming.stages import HandleOnce
 
 DAY = dt.timedelta(days=1)
 
@@ -101,3 +103,33 @@ def test_one_micro_batch_gives_the_rows_of_the_batch_job_once(spark, made_up):
     expected = enriched_table(spark, made_up, late=False)
     assert found.count() == expected.count() > 100
     assert found.exceptAll(expected).count() == 0
+
+
+class ListState:
+    """A list of a stage's state, held in memory."""
+
+    def __init__(self):
+        self.rows = []
+
+    def get(self):
+        return iter(self.rows)
+
+    def put(self, rows):
+        self.rows = rows
+
+
+def test_a_long_history_is_handed_on_row_by_row():
+    once, state, read = HandleOnce(), ListState(), []
+    once.init(SimpleNamespace(getListState=lambda name, schema: state))
+
+    def rows(offsets):
+        for offset in offsets:
+            read.append(offset)
+            yield SimpleNamespace(kafka_offset=offset, kind="money")
+
+    handed_on = once.handleInputRows(None, rows([5, 6, 5, 9]), None)
+    assert next(handed_on).kafka_offset == 5 and read == [5]
+    assert [row.kafka_offset for row in handed_on] == [6, 9]
+    assert state.rows == [(5, 6), (9, 9)]
+    assert [row.kafka_offset for row in once.handleInputRows(None, rows([6, 7, 9]), None)] == [7]
+    assert state.rows == [(5, 7), (9, 9)]
