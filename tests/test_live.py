@@ -82,9 +82,12 @@ def test_state_after_every_micro_batch(spark, made_up):
     assert found[-1][5] > 0 and max(r[2] for r in found[2:]) < 12  # money is held, and sessions leave the state
 
 
-def test_late_money_takes_the_profile_of_earlier_micro_batches(spark, made_up):
+def test_late_money_takes_the_profile_of_earlier_micro_batches(spark, made_up, monkeypatch):
+    roots = []
+    monkeypatch.setattr(replay, "new_run_dir", lambda *job: roots.append(new_run_dir(*job)) or roots[-1])
     found = sorted(tuple(r) for r in replay.stream_late_profile_exact(spark, made_up).collect())
     assert found == expected_late_profiles(spark, made_up) and len(found) > 20
+    assert replay.state_table(spark, roots[0], "starts").count() == 0  # money on time is not joined in vain
 
 
 def test_one_micro_batch_gives_the_rows_of_the_batch_job_once(spark, made_up):
