@@ -11,7 +11,7 @@ from moneyweave.session import new_run_dir
 from moneyweave.sources.tables import TOPICS, read_session_directory
 from moneyweave.streaming import live, replay
 from moneyweave.streaming.runner import raw_logs
-from moneyweave.streaming.stages import HandleOnce
+from moneyweave.streaming.stages import HandleOnce, Stage
 
 DAY = dt.timedelta(days=1)
 
@@ -136,3 +136,21 @@ def test_a_long_history_is_handed_on_row_by_row():
     assert state.rows == [(5, 6), (9, 9)]
     assert [row.kafka_offset for row in once.handleInputRows(None, rows([6, 7, 9]), None)] == [7]
     assert state.rows == [(5, 7), (9, 9)]
+
+
+def test_a_key_is_visited_once_in_a_micro_batch():
+    visits = []
+
+    class Visits(Stage):
+        def advance(self, key, rows, watermark):
+            visits.append((key, rows))
+            return iter(())
+
+    stage, now = Visits(), SimpleNamespace(getCurrentWatermarkInMs=lambda: 5)
+    stage.init(None)
+    assert not list(stage.handleInputRows(("a",), iter([1, 2]), now))
+    for key in ("a", "b", "b"):  # two timers of one key may end together
+        assert not list(stage.handleExpiredTimer((key,), now, None))
+    assert visits == [(("a",), [1, 2]), (("b",), [])]
+    stage.init(None)
+    assert not list(stage.handleExpiredTimer(("a",), now, None)) and len(visits) == 3
