@@ -154,3 +154,22 @@ def test_a_key_is_visited_once_in_a_micro_batch():
     assert visits == [(("a",), [1, 2]), (("b",), [])]
     stage.init(None)
     assert not list(stage.handleExpiredTimer(("a",), now, None)) and len(visits) == 3
+
+
+def test_a_stream_takes_no_more_state_partitions_than_cores(spark):
+    chosen = []
+
+    class Writer:
+        def __getattr__(self, name):
+            return lambda *args, **options: self
+
+        def start(self):
+            chosen.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        live.start(SimpleNamespace(sparkSession=spark, writeStream=Writer()), "unused")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert chosen == [spark.sparkContext.defaultParallelism]
